@@ -48,7 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors")
+        # No checkpoint folder named: fall back to the session's table warehouse,
+        # which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors")
+        root = f"{warehouse.rstrip('/')}/workpulse-checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
