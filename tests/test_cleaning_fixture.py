@@ -51,8 +51,10 @@ def test_medians(dirty):
 
 def test_clean_and_features(dirty):
     eng = derive_task_features(clean_tasks(dirty))
-    rows = {(r["Task_ID"], r["Delay_Flag"]): r for r in eng.collect()}
-    assert len(rows) == 7
+    collected = eng.collect()
+    assert len(collected) == 7
+    assert [r["Delay_Flag"] for r in collected if r["Task_ID"] == "T6"] == [1.0, 1.0]
+    rows = {(r["Task_ID"], r["Delay_Flag"]): r for r in collected}
     t1 = rows[("T1", 1.0)]
     assert (t1["Calculated_Delay_Minutes"], t1["Task_Duration_From_Timestamps"], t1["Start_Hour"], t1["Start_DayOfWeek"]) == (30.0, 90.0, 9, 0)
     assert t1["Cost_Per_Minute"] == 2.0 and t1["Start_Day_Name"] == "Monday"
@@ -64,5 +66,4 @@ def test_clean_and_features(dirty):
     assert t4["Task_Efficiency"] is None and t4["Task_Duration_From_Timestamps"] == 0.0 and t4["Start_DayOfWeek"] == 6
     unknown = rows[("Unknown", 0.0)]
     assert unknown["Actual_Time_Minutes"] == 50.0 and unknown["Task_Duration_From_Timestamps"] == 45.5
-    assert ("T6", 1.0) in rows
-    assert sum(1 for k in rows if k[0] == "T6") == 1 or len([r for r in eng.collect() if r["Task_ID"] == "T6"]) == 2
+    assert rows[("T6", 1.0)]["Task_Efficiency"] == pytest.approx(1.6)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from workpulse.operators.cleaning import clean_tasks, drop_duplicate_rows
+from workpulse.operators.cleaning import clean_deduplicated, drop_duplicate_rows
 from workpulse.operators.features import derive_task_features
 from workpulse.sources.tasks import load_tasks, read_table
 
@@ -45,7 +45,9 @@ def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_tasks(raw_history(spark, data_dir))
+    """Clean history; the de-duplicated rows are persisted so the median job and the cleaning share one shuffle."""
+    dedup = deduplicated_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return clean_deduplicated(dedup)
 
 
 _SHARED: dict[tuple[int, str], DataFrame] = {}
