@@ -296,7 +296,8 @@ def _search_instance(rows):
             m[j] += P[i]
             k[j] += 1
     if (a < 0).any():
-        out = pd.DataFrame({"Task_ID": [tasks[i] for i in range(nt) if a[i] >= 0], "Employee_ID": [emps[a[i]] for i in range(nt) if a[i] >= 0]})
+        # Every task is reported; one that fits nowhere has no employee.
+        out = pd.DataFrame({"Task_ID": tasks, "Employee_ID": [emps[j] if j >= 0 else None for j in a]})
         out["problem"], out["objective"], out["status"] = problem, np.nan, "Infeasible"
         return out[["problem", "Task_ID", "Employee_ID", "objective", "status"]]
 
