@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workpulse.functions.shipping import ship_by_value
-from workpulse.llm.tables import read_table, saved
+from workpulse.llm.tables import mark_possible_members, read_table, saved
 
 ship_by_value(__name__)
 
@@ -132,7 +132,7 @@ def compared_starts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
                 bucket, offset, core, surroundings, copies = (np.concatenate(c) for c in zip(*columns))
                 yield pd.DataFrame({"bucket": bucket, "offset": offset, "core": core, "surroundings": surroundings, "copies": copies})
 
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "ranges")
+    texts = mark_possible_members(documents.select("doc_id", "text"), chosen).where("possible").join(chosen, "doc_id").select("text", "ranges")
     return texts.mapInPandas(buckets, "bucket long, offset int, core long, surroundings long, copies long")
 
 
@@ -150,12 +150,12 @@ def repeated_starts(documents: DataFrame) -> DataFrame:
     starts = compared_starts(documents, chosen)
     occurrences = F.sum("copies").over(Window.partitionBy("bucket", "core"))
     offsets = starts.withColumn("occurrences", occurrences).where("occurrences > 1").groupBy("core", "surroundings").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-    repeated = unlike.join(offsets, ["core", "surroundings"]).select("doc_id", "first", "offsets")
-    # Consecutive offsets become one range: each begins where no offset lies right before it.
-    begins = F.filter("offsets", lambda o: ~F.array_contains("offsets", o - 1))
-    ends = F.filter("offsets", lambda o: ~F.array_contains("offsets", o + 1))
-    runs = repeated.select("doc_id", "first", F.explode(F.arrays_zip(begins.alias("begin"), ends.alias("end"))).alias("run"))
-    partly = runs.select("doc_id", (F.col("first") + F.col("run.begin")).alias("first"), (F.col("first") + F.col("run.end")).alias("last"))
+    # Consecutive offsets become one range.
+    begins = F.filter("offsets", lambda o, i: (i == 0) | (F.get("offsets", i - 1) < o - 1))
+    ends = F.filter("offsets", lambda o, i: F.coalesce(F.get("offsets", i + 1) > o + 1, F.lit(True)))
+    runs = saved(offsets.select("core", "surroundings", F.arrays_zip(begins.alias("begin"), ends.alias("end")).alias("runs")), "repeated-offsets")
+    repeated = unlike.join(runs, ["core", "surroundings"]).select("doc_id", "first", F.explode("runs").alias("run"))
+    partly = repeated.select("doc_id", (F.col("first") + F.col("run.begin")).alias("first"), (F.col("first") + F.col("run.end")).alias("last"))
     return shared.where("alike").select("doc_id", "first", "last").unionByName(partly)
 
 
@@ -200,7 +200,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = saved(removed_spans(texts), "removed-spans")
-    return texts.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    marked = mark_possible_members(texts, spans)
+    unchanged = marked.where("not possible").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    joined = marked.where("possible").select("doc_id", "text").join(spans, "doc_id", "left")
+    return joined.unionByName(unchanged).mapInPandas(cut, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
 
 
 def strip_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
