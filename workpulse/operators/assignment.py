@@ -41,7 +41,8 @@ def pair_weights(pairs: DataFrame, targets: DataFrame) -> DataFrame:
         "problem",
         "Task_ID",
         F.col("Assigned_Employee_ID").alias("Employee_ID"),
-        (RISK_WEIGHT * F.col("Adjusted_Predicted_Delay_Risk") + COST_WEIGHT * cost_share).alias("w"),
+        # A task without minutes has no priced cost or risk; it still can be assigned.
+        (RISK_WEIGHT * F.coalesce("Adjusted_Predicted_Delay_Risk", F.lit(0.0)) + COST_WEIGHT * F.coalesce(cost_share, F.lit(0.0))).alias("w"),
         F.coalesce("Estimated_Time_Minutes", F.lit(0.0)).alias("p"),
     )
 
@@ -83,11 +84,11 @@ def _save(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def construct(weights: DataFrame, limits: DataFrame, scalars: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def construct(weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
     """Greedy feasible plan built in proposal rounds; tasks that fit nowhere stay unassigned."""
     spark = weights.sparkSession
     plan = _save(spark.createDataFrame([], "problem int, Task_ID string, Employee_ID string"))
-    for _ in range(max_rounds):
+    while True:
         state = _state(plan, weights, limits)
         open_pairs = weights.join(plan.select("problem", "Task_ID"), ["problem", "Task_ID"], "left_anti")
         cand = open_pairs.join(state, ["problem", "Employee_ID"]).join(scalars, "problem")
@@ -188,10 +189,10 @@ def _disjoint_best(changes: DataFrame) -> DataFrame:
     return changes.join(ba, ["problem", "ea"]).join(bb, ["problem", "eb"]).where((F.col("ba") == F.col("cid")) & (F.col("bb") == F.col("cid")))
 
 
-def improve(plan: DataFrame, weights: DataFrame, limits: DataFrame, scalars: DataFrame, max_rounds: int = 500) -> DataFrame:
+def improve(plan: DataFrame, weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
     """Local search from a feasible plan until no move or swap lowers the objective by more than 1e-9."""
     plan = _save(plan.select("problem", "Task_ID", "Employee_ID"))
-    for _ in range(max_rounds):
+    while True:
         state = _state(plan, weights, limits)
         chosen = _save(_disjoint_best(_changes(plan, weights, state, scalars)))
         if chosen.isEmpty():
@@ -234,8 +235,11 @@ def _search_instance(rows):
 
     ``rows`` is a pandas frame of allowed pairs with the employee and
     instance scalars attached and ``start`` naming a starting employee per
-    task (NULL when there is none). Returns the best plan found and its
-    objective; status is 'Infeasible' when some task fits nowhere.
+    task (NULL when there is none). Returns every task; those that no employee
+    has room for have none, add nothing to the objective and do not keep the
+    others from being improved. Status is 'Infeasible' when a task exceeds
+    every allowed employee's capacity, which proves that no full plan exists,
+    'Incomplete' when tasks are left over without such proof, else 'Feasible'.
     """
     import numpy as np
     import pandas as pd
@@ -264,8 +268,9 @@ def _search_instance(rows):
     eps = 1e-9
 
     def objective(a):
-        m = np.bincount(a, weights=P, minlength=ne)
-        return float(W[np.arange(nt), a].sum() + b * np.abs(L + m - T).sum())
+        on = np.flatnonzero(a >= 0)
+        m = np.bincount(a[on], weights=P[on], minlength=ne)
+        return float(W[on, a[on]].sum() + b * np.abs(L + m - T).sum())
 
     def is_feasible(a):
         if (a < 0).any() or np.isinf(W[np.arange(nt), a]).any():
@@ -274,7 +279,6 @@ def _search_instance(rows):
         k = np.bincount(a, minlength=ne)
         return bool((m <= cap + eps).all() and (k <= K).all())
 
-    # Starting plan when it is given and feasible; else greedy construction.
     a = np.full(nt, -1)
     start = rows.dropna(subset=["start"]).drop_duplicates("Task_ID")
     for t, e in zip(start["Task_ID"], start["start"]):
@@ -282,28 +286,34 @@ def _search_instance(rows):
             a[ti[t]] = ei[e]
     if not is_feasible(a):
         a = np.full(nt, -1)
-        m = np.zeros(ne)
-        k = np.zeros(ne)
-        # Hardest tasks first: fewest allowed pairs, then most minutes.
-        order = sorted(range(nt), key=lambda i: (np.isfinite(W[i]).sum(), -P[i], tasks[i]))
-        for i in order:
+
+    def place_open(a):
+        """Give open tasks to employees with room, moving one other task away where that makes room."""
+        # Shortest tasks first, so that as many as possible find room.
+        for i in sorted(np.flatnonzero(a < 0), key=lambda i: (P[i], np.isfinite(W[i]).sum(), tasks[i])):
+            placed = a >= 0
+            m = np.bincount(a[placed], weights=P[placed], minlength=ne)
+            k = np.bincount(a[placed], minlength=ne)
             fits = np.isfinite(W[i]) & (m + P[i] <= cap + eps) & (k + 1 <= K)
-            if not fits.any():
+            if fits.any():
+                marginal = W[i] + b * (np.abs(L + m + P[i] - T) - np.abs(L + m - T))
+                a[i] = int(np.argmin(np.where(fits, marginal, np.inf)))
                 continue
-            marginal = W[i] + b * (np.abs(L + m + P[i] - T) - np.abs(L + m - T))
-            j = int(np.argmin(np.where(fits, marginal, np.inf)))
-            a[i] = j
-            m[j] += P[i]
-            k[j] += 1
-    if (a < 0).any():
-        # Every task is reported; one that fits nowhere has no employee.
-        out = pd.DataFrame({"Task_ID": tasks, "Employee_ID": [emps[j] if j >= 0 else None for j in a]})
-        out["problem"], out["objective"], out["status"] = problem, np.nan, "Infeasible"
-        return out[["problem", "Task_ID", "Employee_ID", "objective", "status"]]
-
+            for h in np.flatnonzero(placed & np.isfinite(W[i, a]) & (m[a] - P + P[i] <= cap[a] + eps)):
+                other = np.isfinite(W[h]) & (m + P[h] <= cap + eps) & (k + 1 <= K)
+                other[a[h]] = False
+                if other.any():
+                    a[i], a[h] = a[h], int(np.argmin(np.where(other, W[h], np.inf)))
+                    break
+
+    place_open(a)
     # Best-improvement local search over single moves and pairwise swaps.
-    idx = np.arange(nt)
-    for _ in range(100000):
+    everything, all_w, all_p = a, W, P
+    while True:
+        placed = np.flatnonzero(everything >= 0)
+        a, W, P, idx = everything[placed], all_w[placed], all_p[placed], np.arange(len(placed))
+        if not len(placed):
+            break
         m = np.bincount(a, weights=P, minlength=ne)
         k = np.bincount(a, minlength=ne)
         dev = np.abs(L + m - T)
@@ -330,14 +340,24 @@ def _search_instance(rows):
         best_swap = np.unravel_index(np.argmin(swap), swap.shape)
         dm, ds = move[best_move], swap[best_swap]
         if min(dm, ds) >= -1e-9:
-            break
+            # A local optimum may have made room for a task that was left over.
+            W, P, left = all_w, all_p, (everything < 0).sum()
+            place_open(everything)
+            if (everything < 0).sum() == left:
+                break
+            continue
         if dm <= ds:
             a[best_move[0]] = best_move[1]
         else:
             i, h = best_swap
             a[i], a[h] = a[h], a[i]
-    out = pd.DataFrame({"Task_ID": tasks, "Employee_ID": [emps[j] for j in a]})
-    out["problem"], out["objective"], out["status"] = problem, objective(a), "Feasible"
+        everything[placed] = a
+    W, P = all_w, all_p
+    open_tasks = everything < 0
+    out = pd.DataFrame({"Task_ID": tasks, "Employee_ID": [emps[j] if j >= 0 else None for j in everything]})
+    fits_nobody = (~(np.isfinite(W) & (P[:, None] <= cap[None, :] + eps)).any(axis=1)).any()
+    status = "Infeasible" if fits_nobody else "Incomplete" if open_tasks.any() else "Feasible"
+    out["problem"], out["objective"], out["status"] = problem, objective(everything), status
     return out[["problem", "Task_ID", "Employee_ID", "objective", "status"]]
 
 

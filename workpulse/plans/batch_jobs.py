@@ -6,6 +6,8 @@ under the shared checkpoint folder); each table is overwritten per run.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +62,20 @@ def explore_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimize(inst: planning_jobs.Instance) -> tuple[DataFrame, str]:
-    """Best plan for the instance and its status: Optimal (gap closed), Feasible, or Infeasible."""
-    from workpulse.operators import assignment
-
-    stuck = planning_jobs.unplaceable_tasks(inst)
-    if stuck:
-        return None, "Infeasible"
-    plan = planning_jobs.solve(inst).checkpoint(eager=True)
-    if plan.count() != inst.tasks.count():
-        return None, "Not solved"
-    obj = planning.plan_objective(plan, inst.tasks, inst.candidates, inst.pairs, inst.targets).first()["objective"]
-    lb = assignment.lower_bound(inst.weights(), inst.limits(), inst.scalars()).first()["lower_bound"]
-    return plan, ("Optimal" if obj - lb <= 1e-9 else "Feasible")
+    """Best plan for the instance and its status.
+
+    The plan has every task; those left over have no employee. Optimal means that the lower
+    bound closes the gap, Infeasible that a task is proven to fit nobody; Incomplete leaves
+    tasks over without such proof.
+    """
+    solved = planning_jobs.solve(inst)
+    first = solved.first()
+    status = first["status"] if first else "Feasible"
+    if status == "Feasible" and first:
+        bound = assignment.lower_bound(inst.weights(), inst.limits(), inst.scalars()).first()["lower_bound"]
+        if first["objective"] - bound <= 1e-9:
+            status = "Optimal"
+    return solved.select("problem", "Task_ID", "Employee_ID"), status
 
 
 def optimization_report(inst: planning_jobs.Instance, plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -84,13 +88,23 @@ def optimization_report(inst: planning_jobs.Instance, plan: DataFrame) -> tuple[
 
 
 def optimize_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassign the most recent tasks and report both plans per task; fails when no feasible plan exists."""
-    inst = planning_jobs.whatif_instance(spark, data_dir)
+    """Reassign the most recent tasks with the risks of the trained delay model and report both plans per task.
+
+    Writes the report and the employees' workloads before and after. Tasks that no candidate
+    has room for keep their row, without a new employee, and are named in a warning.
+    """
+    out_dir = output_root(spark, data_dir)
+    train_delay_models_to(spark, data_dir, out_dir)
+    model, _ = load_model_bundle(spark, f"{out_dir}/best_model")
+    inst = planning_jobs.build_instance(dataset.engineered_history(spark, data_dir), scorer=model_scorer(model))
     plan, status = optimize(inst)
-    if plan is None:
-        raise RuntimeError(f"Assignment status {status}: tasks {', '.join(planning_jobs.unplaceable_tasks(inst)) or '(none proven)'} cannot be placed")
-    report, _, _ = optimization_report(inst, plan)
-    return report.drop("problem")
+    left = sorted(r["Task_ID"] for r in plan.where("Employee_ID is null").select("Task_ID").collect())
+    if left:
+        warnings.warn(f"Assignment status {status}: no candidate has room for {', '.join(left)}", stacklevel=2)
+    report, comparison, _ = optimization_report(inst, plan)
+    write_table(report.drop("problem"), f"{out_dir}/optimized_assignments")
+    write_table(comparison.drop("problem"), f"{out_dir}/reports/employee_comparison")
+    return spark.read.parquet(f"{out_dir}/optimized_assignments")
 
 
 def run_workflow_analysis_to(spark: SparkSession, data_dir: str, out_dir: str, max_tasks: int = 25, max_employees: int = 12) -> DataFrame:
@@ -109,16 +123,13 @@ def run_workflow_analysis_to(spark: SparkSession, data_dir: str, out_dir: str, m
         F.lit(inst.enforced).alias("department_enforced"),
         F.lit(status).alias("plan_status"),
     )
-    if plan is not None:
-        report, comparison, metrics = optimization_report(inst, plan)
-        write_table(report.drop("problem"), f"{out_dir}/optimized_assignments")
-        write_table(comparison.drop("problem"), f"{out_dir}/reports/employee_comparison")
-        write_table(evaluation.compare_plan_metrics(metrics).drop("problem"), f"{out_dir}/reports/before_vs_after_metrics")
-        m = {r["scenario"]: r for r in metrics.collect()}
-        risk_b, risk_a = m["Before"]["total_predicted_delay_risk"], m["After"]["total_predicted_delay_risk"]
-        cost_b, cost_a = m["Before"]["total_cost"], m["After"]["total_cost"]
-    else:
-        risk_b = risk_a = cost_b = cost_a = None
+    report, comparison, metrics = optimization_report(inst, plan)
+    write_table(report.drop("problem"), f"{out_dir}/optimized_assignments")
+    write_table(comparison.drop("problem"), f"{out_dir}/reports/employee_comparison")
+    write_table(evaluation.compare_plan_metrics(metrics).drop("problem"), f"{out_dir}/reports/before_vs_after_metrics")
+    m = {r["scenario"]: r for r in metrics.collect()}
+    risk_b, risk_a = m["Before"]["total_predicted_delay_risk"], m["After"]["total_predicted_delay_risk"]
+    cost_b, cost_a = m["Before"]["total_cost"], m["After"]["total_cost"]
     row = spark.range(1).select(
         summary.alias("s"),
         F.lit(risk_b).cast("double").alias("total_risk_before"),

@@ -205,37 +205,14 @@ def unplaceable_tasks(inst: Instance) -> list[str]:
 def improve_plan_locally(spark: SparkSession, data_dir: str) -> DataFrame:
     """A local optimum under single moves and pairwise swaps, from the stand-in (or original) plan.
 
-    Fails when the instance is proven infeasible (a task fits no candidate)
-    and when no feasible plan was found, with distinct messages.
+    Every selected task is returned; one that no candidate has room for has no employee.
     """
-    inst = whatif_instance(spark, data_dir)
-    stuck = unplaceable_tasks(inst)
-    if stuck:
-        raise ValueError("Proven infeasible: no candidate has capacity for task(s) " + ", ".join(stuck))
-    plan = assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst)).checkpoint(eager=True)
-    if plan.where(F.col("status") != "Feasible").limit(1).count():
-        raise RuntimeError("No feasible plan found by construction (the instance is not proven infeasible)")
-    return plan.select("Task_ID", "Employee_ID")
+    return solve(whatif_instance(spark, data_dir)).select("Task_ID", "Employee_ID")
 
 
 def solve(inst: Instance) -> DataFrame:
-    """Best plan found per instance: construct, improve, and keep the original if it is feasible and better."""
-    built = assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars()).where(F.col("status") == "Feasible")
-    built = built.select("problem", "Task_ID", "Employee_ID")
-    original = planning.original_plan(inst.tasks)
-
-    def score(plan: DataFrame, name: str) -> DataFrame:
-        obj = planning.plan_objective(plan, inst.tasks, inst.candidates, inst.pairs, inst.targets).select("problem", "objective")
-        return obj.join(feasible(plan, inst), "problem").withColumn("source", F.lit(name))
-
-    choice = score(built, "search").unionByName(score(original, "original"))
-    pick = (
-        choice.where("feasible")
-        .groupBy("problem")
-        .agg(F.min_by("source", F.struct("objective", F.when(F.col("source") == "search", 0).otherwise(1))).alias("source"))
-    )
-    chosen = built.withColumn("source", F.lit("search")).unionByName(original.withColumn("source", F.lit("original")))
-    return chosen.join(pick, ["problem", "source"], "left_semi").drop("source")
+    """A locally optimal plan with its ``objective`` and ``status``, started from the better known plan if one is feasible."""
+    return assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst)).checkpoint(eager=True)
 
 
 def assignment_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
