@@ -14,8 +14,9 @@ Three questions then settle almost every position with one row per anchor:
 * Does the bucket of the 144 bytes after an anchor, which all its strings contain, occur once?
   Then none of them repeats.
 * Do all anchors in that bucket stand in the same surroundings? Then all of them repeat.
-* Otherwise one anchor for each kind of surroundings has the buckets of its strings compared
-  one by one.
+* Otherwise one anchor for each kind of surroundings has its strings compared, first in
+  segments of ``SEGMENT_STARTS`` neighbours by the same three questions. Only segments in
+  which shared passages begin or end are left to be compared string by string.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.functions.shipping import ship_by_value
@@ -35,6 +36,8 @@ ship_by_value(__name__)
 REPEAT_BYTES = 400
 ANCHOR_WINDOW = 256
 PIECE_STARTS = 131_072
+SEGMENT_STARTS = 32
+SEGMENT_CORE = REPEAT_BYTES - SEGMENT_STARTS + 1
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -116,44 +119,88 @@ def anchor_table(documents: DataFrame) -> DataFrame:
     return long_texts.mapInPandas(anchors, "doc_id long, first int, last int, core long, surroundings long")
 
 
-def compared_starts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The bucket of each 400-byte string of the ``chosen`` anchors.
+def anchor_segments(data: bytes) -> tuple[np.ndarray, ...]:
+    """Segments of the start positions that share an anchor, counted back from the anchor.
+
+    ``data`` is all that the strings of one range cover. Returns the offset ``at`` of the bytes
+    that every string of a full segment contains, their bucket, the first and last start, and
+    the bucket of everything that the segment's strings cover.
+    """
+    buckets = prefix_buckets(data)
+    whole, half = buckets[REPEAT_BYTES], buckets[256]
+    last = len(whole) - 1
+    anchor = int((buckets[16][:ANCHOR_WINDOW] >> np.uint64(32)).argmin())
+    at = anchor - SEGMENT_STARTS * np.arange((anchor - last) // SEGMENT_STARTS, anchor // SEGMENT_STARTS + 1)
+    low, high = np.maximum(at - SEGMENT_STARTS + 1, 0), np.minimum(at, last)
+    inner = refine(half[at], half[at + SEGMENT_CORE - 256])
+    contents = refine(refine(whole[low], whole[high]), ((at - low) * 65536 + at - high).astype(np.uint64))
+    return at, inner, low, high, contents
+
+
+def segment_table(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row per segment of the ``chosen`` anchors, with the bytes ``left`` and ``right`` of its inner part.
 
     ``chosen`` has ``doc_id`` and ``ranges``, an array of (first, last, core, surroundings, copies).
     """
 
-    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            columns, left, right = [], [], []
             for text, ranges in zip(batch.text, batch.ranges):
-                data, columns = text.encode(), []
+                data = text.encode()
                 for r in ranges:
-                    whole = prefix_buckets(data[r["first"] : r["last"] + REPEAT_BYTES])[REPEAT_BYTES]
-                    columns.append((whole.view(np.int64), np.arange(len(whole)), *(np.full(len(whole), r[c]) for c in ("core", "surroundings", "copies"))))
-                bucket, offset, core, surroundings, copies = (np.concatenate(c) for c in zip(*columns))
-                yield pd.DataFrame({"bucket": bucket, "offset": offset, "core": core, "surroundings": surroundings, "copies": copies})
+                    covered = data[r["first"] : r["last"] + REPEAT_BYTES]
+                    at, inner, low, high, contents = anchor_segments(covered)
+                    columns.append((at, inner.view(np.int64), low, high, contents.view(np.int64), *(np.full(len(at), r[c]) for c in ("core", "surroundings", "copies"))))
+                    left += [covered[a:b] for a, b in zip(low, at)]
+                    right += [covered[a + SEGMENT_CORE : b + REPEAT_BYTES] for a, b in zip(at, high)]
+            if columns:
+                names = ("at", "inner", "low", "high", "contents", "core", "surroundings", "copies")
+                yield pd.DataFrame({n: np.concatenate(c) for n, c in zip(names, zip(*columns))} | {"left": left, "right": right})
 
     texts = mark_possible_members(documents.select("doc_id", "text"), chosen).where("possible").join(chosen, "doc_id").select("text", "ranges")
-    return texts.mapInPandas(buckets, "bucket long, offset int, core long, surroundings long, copies long")
+    return texts.mapInPandas(
+        segments, "at int, inner long, low int, high int, contents long, core long, surroundings long, copies long, left binary, right binary"
+    )
+
+
+def in_shared_buckets(rows: DataFrame, bucket: list[str], contents: str, copies: Column) -> DataFrame:
+    """Rows whose ``bucket`` occurs more than once, and whether all its rows have ``alike`` contents."""
+    totals = rows.groupBy(*bucket).agg(F.sum(copies).alias("total"), (F.min(contents) == F.max(contents)).alias("alike"))
+    return rows.join(totals.where("total > 1").drop("total"), bucket)
+
+
+def repeated_offsets(segments: DataFrame) -> DataFrame:
+    """Per ``core`` and ``surroundings``: ``runs`` of offsets, from ``begin`` to ``end``, whose strings repeat."""
+    shared = saved(in_shared_buckets(segments, ["core", "inner"], "contents", F.col("copies")), "shared-segments")
+    whole = shared.where("alike").select("core", "surroundings", F.col("low").alias("begin"), F.col("high").alias("end"))
+    # A string is the inner part, ``before`` bytes to its left and the rest of its length to its right.
+    before = F.explode(F.sequence(F.col("at") - F.col("high"), F.col("at") - F.col("low"))).alias("before")
+    outer = F.expr(f"concat(substring(left, -before, before), substring(right, 1, {SEGMENT_STARTS - 1} - before))")
+    singles = (
+        shared.where("not alike")
+        .select("core", "surroundings", "inner", "copies", "at", "left", "right", before)
+        .select("core", "surroundings", "inner", "copies", "before", (F.col("at") - F.col("before")).alias("begin"), outer.alias("outer"))
+    )
+    equal = in_shared_buckets(singles, ["core", "inner", "before", "outer"], "surroundings", F.col("copies"))
+    ranges = whole.unionByName(equal.select("core", "surroundings", "begin", F.col("begin").alias("end")))
+    grouped = ranges.groupBy("core", "surroundings").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
+    # Adjoining ranges become one run.
+    begins = F.filter("ranges", lambda r, i: (i == 0) | (F.get("ranges", i - 1)["end"] < r["begin"] - 1))
+    ends = F.filter("ranges", lambda r, i: F.coalesce(F.get("ranges", i + 1)["begin"] > r["end"] + 1, F.lit(True)))
+    return grouped.select("core", "surroundings", F.zip_with(begins, ends, lambda b, e: F.struct(b["begin"].alias("begin"), e["end"].alias("end"))).alias("runs"))
 
 
 def repeated_starts(documents: DataFrame) -> DataFrame:
     """Ranges ``first`` to ``last`` of start positions, by ``doc_id``, whose 400 bytes also start elsewhere."""
     anchors = saved(anchor_table(documents), "anchors")
-    cores = anchors.groupBy("core").agg(F.count("*").alias("count"), F.min("surroundings").alias("low"), F.max("surroundings").alias("high"))
-    crowded = cores.where("count > 1").select("core", (F.col("low") == F.col("high")).alias("alike"))
-    shared = saved(anchors.join(crowded, "core"), "shared-anchors")
+    shared = saved(in_shared_buckets(anchors, ["core"], "surroundings", F.lit(1)), "shared-anchors")
 
     unlike = shared.where("not alike")
     kinds = unlike.groupBy("core", "surroundings").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("at"))
     fields = F.struct("at.first", "at.last", "core", "surroundings", "copies")
     chosen = saved(kinds.groupBy("at.doc_id").agg(F.collect_list(fields).alias("ranges")), "compared-anchors")
-    starts = compared_starts(documents, chosen)
-    occurrences = F.sum("copies").over(Window.partitionBy("bucket", "core"))
-    offsets = starts.withColumn("occurrences", occurrences).where("occurrences > 1").groupBy("core", "surroundings").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-    # Consecutive offsets become one range.
-    begins = F.filter("offsets", lambda o, i: (i == 0) | (F.get("offsets", i - 1) < o - 1))
-    ends = F.filter("offsets", lambda o, i: F.coalesce(F.get("offsets", i + 1) > o + 1, F.lit(True)))
-    runs = saved(offsets.select("core", "surroundings", F.arrays_zip(begins.alias("begin"), ends.alias("end")).alias("runs")), "repeated-offsets")
+    runs = saved(repeated_offsets(saved(segment_table(documents, chosen), "start-segments")), "repeated-offsets")
     repeated = unlike.join(runs, ["core", "surroundings"]).select("doc_id", "first", F.explode("runs").alias("run"))
     partly = repeated.select("doc_id", (F.col("first") + F.col("run.begin")).alias("first"), (F.col("first") + F.col("run.end")).alias("last"))
     return shared.where("alike").select("doc_id", "first", "last").unionByName(partly)
