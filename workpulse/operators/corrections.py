@@ -28,8 +28,9 @@ def merge_task_corrections(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     known = source.where(F.col("Task_ID") != UNKNOWN)
     latest = known.groupBy("Task_ID").agg(F.max("changed_at").alias("__latest"))
     winners = known.join(latest, "Task_ID").where(F.col("changed_at") == F.col("__latest")).drop("__latest").select(*STORED_COLUMNS)
-    kept = stored.join(latest.select("Task_ID"), "Task_ID", "left_anti").select(*STORED_COLUMNS)
+    # Rows without an ID can be many and match nothing, so they stay out of the join.
+    kept = stored.where(F.col("Task_ID") != UNKNOWN).join(latest.select("Task_ID"), "Task_ID", "left_anti").select(*STORED_COLUMNS)
     unknown = source.where(F.col("Task_ID") == UNKNOWN).select(*STORED_COLUMNS)
     already = stored.where(F.col("Task_ID") == UNKNOWN).select(*STORED_COLUMNS)
     fresh_unknown = unknown.exceptAll(already)
-    return kept.unionByName(winners).unionByName(fresh_unknown)
+    return kept.unionByName(winners).unionByName(already).unionByName(fresh_unknown)

@@ -11,9 +11,10 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.operators import evaluation, explore, planning
+from workpulse.operators import assignment, evaluation, explore, planning
 from workpulse.plans import dataset, planning_jobs
-from workpulse.plans.model_jobs import load_model_bundle, output_root, train_delay_models_to
+from workpulse.plans.dataset import output_root
+from workpulse.plans.model_jobs import load_model_bundle, train_delay_models_to
 from workpulse.operators.models import model_scorer
 from workpulse.sources.sinks import write_table
 
@@ -146,9 +147,5 @@ def run_workflow_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row summary of the last whole run over this dataset, running it when none exists."""
-    path = f"{output_root(spark, data_dir)}/reports/run_summary"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return run_workflow_analysis(spark, data_dir)
+    """The one-row summary of a whole run over the dataset as it is now."""
+    return run_workflow_analysis(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workpulse.operators import cleaning
 from workpulse.plans import dataset
 from workpulse.sources import tasks
+from workpulse.sources.sinks import write_table
 
 
 def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +55,7 @@ def derive_task_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.unparseable_values(dataset.deduplicated_history(spark, data_dir))
+    """Values that cleaning replaced; the list is written beside the engineered table."""
+    path = f"{dataset.output_root(spark, data_dir)}/rejected_values"
+    write_table(cleaning.unparseable_values(dataset.deduplicated_history(spark, data_dir)), path)
+    return spark.read.parquet(path)

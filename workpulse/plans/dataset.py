@@ -7,11 +7,14 @@ and ``assignment_plans`` (proposed plans).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.operators.cleaning import clean_deduplicated, drop_duplicate_rows
 from workpulse.operators.features import derive_task_features
+from workpulse.session import checkpoint_root
 from workpulse.sources.tasks import load_tasks, read_table
 
 
@@ -19,20 +22,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table that arrives in fewer input splits than the cluster has cores.
-
-    A large table arrives in many splits and is left alone; a table stored
-    as one unsplittable file would otherwise run its whole map side in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def output_root(spark: SparkSession, data_dir: str) -> str:
+    """Default output folder of a dataset: under the shared checkpoint folder, stable per dataset path."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/workpulse-output/{digest}"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, table_path(data_dir, name)))
+    return read_table(spark, table_path(data_dir, name))
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +47,7 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_deduplicated(dedup)
 
 
-_SHARED: dict[tuple[int, str], DataFrame] = {}
+_SHARED: dict[tuple[str, str], DataFrame] = {}
 
 
 def engineered_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,7 @@ def engineered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     (memory, spilling to disk) the first time it is asked for and shared by
     later jobs of the same session. Lost blocks are rebuilt from lineage.
     """
-    key = (id(spark), data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     cached = _SHARED.get(key)
     if cached is None:
         cached = derive_task_features(clean_history(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,5 +67,5 @@ def engineered_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_shared(spark: SparkSession) -> None:
     """Unpersist every table this session shared."""
-    for key in [k for k in _SHARED if k[0] == id(spark)]:
+    for key in [k for k in _SHARED if k[0] == spark.sparkContext.applicationId]:
         _SHARED.pop(key).unpersist()

@@ -8,29 +8,29 @@ scoring. Scoring loads that pipeline and runs a shuffle-free ``transform``.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.operators import metrics, models
 from workpulse.operators.planning import stand_in_risk
-from workpulse.plans.dataset import engineered_history, read
+from workpulse.plans.dataset import engineered_history, output_root, read
 from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_NUMERIC_FEATURES
-from workpulse.session import checkpoint_root
 from workpulse.sources.sinks import write_table
 
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 RANK_ORDER = ["f1_score", "recall", "roc_auc"]
 
 
-def output_root(spark: SparkSession, data_dir: str) -> str:
-    """Default output folder of a dataset: under the shared checkpoint folder, stable per dataset path."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/workpulse-output/{digest}"
+def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Row count and content hash of the raw history, whatever its order."""
+    history = read(spark, data_dir, "task_log")
+    row = history.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)")).alias("content")).first()
+    return f"{row['rows']}:{row['content']}"
 
 
 def _prepared(spark: SparkSession, data_dir: str):
@@ -118,16 +118,16 @@ def train_delay_models_to(spark: SparkSession, data_dir: str, out_dir: str, incl
     ranked = table.select("*", F.row_number().over(Window.orderBy(*order)).alias("rank")).drop("__order")
     ranked = ranked.checkpoint(eager=True)
     best = ranked.where(F.col("rank") == 1).first()["model_name"]
-    fitted[best].write().overwrite().save(f"{out_dir}/best_model/pipeline")
     bundle = {
         "model_name": best,
         "categorical_features": MODEL_CATEGORICAL_FEATURES,
         "numeric_features": MODEL_NUMERIC_FEATURES,
         "encoded_features": names,
+        "trained_on": history_fingerprint(spark, data_dir),
     }
-    spark.createDataFrame([(json.dumps(bundle),)], "bundle string").write.mode("overwrite").json(f"{out_dir}/best_model/bundle")
     write_table(ranked, f"{out_dir}/reports/model_comparison")
     write_table(models.feature_importance(fitted[best], best, names), f"{out_dir}/reports/feature_importance/best")
+    save_model(spark, fitted[best], bundle, f"{out_dir}/best_model")
     return ranked
 
 
@@ -135,22 +135,33 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_delay_models_to(spark, data_dir, output_root(spark, data_dir))
 
 
-def load_model_bundle(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict]:
-    """The saved best pipeline and its metadata; FileNotFoundError when absent."""
-    try:
-        bundle = json.loads(spark.read.json(f"{model_dir}/bundle").first()["bundle"])
-        model = PipelineModel.load(f"{model_dir}/pipeline")
-    except Exception as exc:
-        raise FileNotFoundError(f"No saved delay model under {model_dir}; run train_delay_models first") from exc
-    return model, bundle
+def save_model(spark: SparkSession, model: PipelineModel, bundle: dict, model_dir: str) -> None:
+    """Save a pipeline, then its metadata, which marks the model as complete."""
+    model.write().overwrite().save(f"{model_dir}/pipeline")
+    spark.createDataFrame([(json.dumps(bundle),)], "bundle string").write.mode("overwrite").json(f"{model_dir}/bundle")
 
 
-def ensure_trained(spark: SparkSession, data_dir: str) -> str:
-    """The saved-model folder of a dataset, training first when nothing is saved there."""
+def load_model_bundle(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict]:
+    """The saved pipeline and its metadata; FileNotFoundError when absent, other errors as they come."""
+    try:
+        row = spark.read.schema("bundle string").json(f"{model_dir}/bundle").first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    if row is None:
+        raise FileNotFoundError(f"No saved delay model under {model_dir}; run train_delay_models first")
+    return PipelineModel.load(f"{model_dir}/pipeline"), json.loads(row["bundle"])
+
+
+def current_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the model trained on the dataset's present history; trains when there is none."""
     out_dir = output_root(spark, data_dir)
     try:
-        load_model_bundle(spark, f"{out_dir}/best_model")
+        trained_on = load_model_bundle(spark, f"{out_dir}/best_model")[1]["trained_on"]
     except FileNotFoundError:
+        trained_on = None
+    if trained_on != history_fingerprint(spark, data_dir):
         train_delay_models_to(spark, data_dir, out_dir)
     return f"{out_dir}/best_model"
 
@@ -167,12 +178,13 @@ def score_tasks(spark: SparkSession, model_dir: str, tasks: DataFrame) -> DataFr
 
 
 def score_new_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_tasks(spark, ensure_trained(spark, data_dir), read(spark, data_dir, "new_tasks"))
+    """Score the open tasks with the model of the present history, training it first if needed."""
+    return score_tasks(spark, current_model(spark, data_dir), read(spark, data_dir, "new_tasks"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the saved best model, read back from its report."""
-    ensure_trained(spark, data_dir)
+    current_model(spark, data_dir)
     return spark.read.parquet(f"{output_root(spark, data_dir)}/reports/feature_importance/best")
 
 

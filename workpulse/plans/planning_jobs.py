@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.operators import assignment, evaluation, planning
-from workpulse.plans.dataset import engineered_history
+from workpulse.plans.dataset import engineered_history, output_root
+from workpulse.sources.sinks import write_table
 from workpulse.schema import EMPLOYEE_SUMMARY_COLUMNS, ENGINEERED_COLUMNS
 
 PAIR_COLUMNS = [
@@ -153,7 +154,10 @@ def assignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.compare_plan_metrics(_metrics(spark, data_dir)).drop("problem")
+    """The plan metrics before and after, written over the table of an earlier comparison."""
+    path = f"{output_root(spark, data_dir)}/reports/plan_comparison"
+    write_table(evaluation.compare_plan_metrics(_metrics(spark, data_dir)).drop("problem"), path)
+    return spark.read.parquet(path)
 
 
 def top_loaded_after(spark: SparkSession, data_dir: str) -> DataFrame:
