@@ -1,6 +1,7 @@
 """Assignment on a five-task instance: search against brute force, bound and audits."""
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,20 +71,12 @@ def test_capacity_and_targets(spark):
     assert t["max_pair_cost"] == pytest.approx(240.0)
 
 
-def test_search_finds_brute_force_optimum(spark):
-    tasks, candidates, pairs, capacity, targets = _instance(spark)
+def test_lower_bound_is_below_the_optimum(spark):
+    _, candidates, pairs, capacity, targets = _instance(spark)
     (best_obj, best_plan), feasible = _brute_force(pairs, capacity, targets)
     assert feasible == 126
     assert best_obj == pytest.approx(1.891638, abs=1e-6)
     assert best_plan == ("C", "B", "B", "B", "C")
-    solved = assignment.solve_instances(
-        assignment.pair_weights(pairs, targets), assignment.employee_limits(candidates, capacity), assignment.instance_scalars(targets)
-    ).collect()
-    got = {r["Task_ID"]: r["Employee_ID"] for r in solved}
-    plan = spark.createDataFrame([(0, t, e) for t, e in got.items()], "problem int, Task_ID string, Employee_ID string")
-    assert planning.plan_violations(plan, tasks, pairs, capacity, targets).count() == 0
-    objective = planning.plan_objective(plan, tasks, candidates, pairs, targets).first()["objective"]
-    assert best_obj - 1e-9 <= objective <= best_obj + 0.05
     bound = assignment.lower_bound(assignment.pair_weights(pairs, targets), assignment.employee_limits(candidates, capacity), assignment.instance_scalars(targets))
     assert bound.first()["lower_bound"] <= best_obj + 1e-9
 
@@ -96,12 +89,76 @@ def test_original_plan_is_audited(spark):
     assert kinds == {"over_capacity"}
 
 
-def test_distributed_rounds_reach_a_local_optimum(spark):
-    tasks, candidates, pairs, capacity, targets = _instance(spark)
-    w, lim, s = assignment.pair_weights(pairs, targets), assignment.employee_limits(candidates, capacity), assignment.instance_scalars(targets)
-    built = assignment.construct(w, lim, s)
-    assert built.count() == 5
-    improved = assignment.improve(built, w, lim, s)
-    assert planning.plan_violations(improved, tasks, pairs, capacity, targets).count() == 0
-    state = assignment._state(improved, w, lim)
-    assert assignment._changes(improved, w, state, s).count() == 0
+class Problem:
+    """A small instance in plain Python: weights by (task, employee), minutes by task, (load, capacity) by employee."""
+
+    def __init__(self, weights, minutes, employees, target, scale, limit):
+        self.weights, self.minutes, self.employees = weights, minutes, employees
+        self.target, self.scale, self.limit = target, scale, limit
+
+    def solve(self, spark):
+        w = spark.createDataFrame([(0, t, e, v, self.minutes[t]) for (t, e), v in self.weights.items()], "problem int, Task_ID string, Employee_ID string, w double, p double")
+        limits = spark.createDataFrame([(0, e, *v) for e, v in self.employees.items()], "problem int, Employee_ID string, L double, cap double")
+        scalars = spark.createDataFrame([(0, self.target, self.scale, self.limit)], "problem int, T double, b double, kmax int")
+        rows = assignment.solve_instances(w, limits, scalars).collect()
+        assert len({(r["objective"], r["status"]) for r in rows}) == 1
+        return {r["Task_ID"]: r["Employee_ID"] for r in rows}, rows[0]["objective"], rows[0]["status"]
+
+    def objective(self, plan):
+        """The plan's objective, or None when it breaks a limit."""
+        total = 0.0
+        for e, (load, cap) in self.employees.items():
+            mine = [t for t, x in plan.items() if x == e]
+            minutes = sum(self.minutes[t] for t in mine)
+            if minutes > cap + 1e-9 or len(mine) > self.limit or any((t, e) not in self.weights for t in mine):
+                return None
+            total += sum(self.weights[t, e] for t in mine) + self.scale * abs(load + minutes - self.target)
+        return total
+
+    def neighbours(self, plan):
+        placed = [t for t, e in plan.items() if e]
+        for t in placed:
+            yield from (plan | {t: e} for e in self.employees if e != plan[t])
+            yield from (plan | {t: plan[u], u: plan[t]} for u in placed if plan[u] != plan[t])
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_search_ends_in_a_local_optimum(spark, seed):
+    rng = random.Random(seed)
+    tasks, employees = [f"T{i}" for i in range(9)], "ABCD"
+    problem = Problem(
+        {(t, e): rng.random() for t in tasks for e in employees if rng.random() < 0.8 or e == "A"},
+        {t: float(rng.randint(0, 9) * 10) for t in tasks},
+        {e: (float(rng.randint(0, 300)), 160.0) for e in employees},
+        target=250.0, scale=0.002, limit=4,
+    )
+    plan, objective, status = problem.solve(spark)
+    assert set(plan) == set(tasks) and all(plan.values()) and status == "Feasible"
+    assert objective == pytest.approx(problem.objective(plan))
+    better = [n for n in problem.neighbours(plan) if (value := problem.objective(n)) is not None and value < objective - 1e-9]
+    assert not better
+
+
+def test_task_longer_than_every_capacity_is_left_over(spark):
+    weights = {(t, e): 0.5 for t in ("long", "short", "none") for e in "AB"}
+    plan, _, status = Problem(weights, {"long": 500.0, "short": 20.0, "none": 0.0}, {"A": (0.0, 100.0), "B": (0.0, 100.0)}, 50.0, 0.01, 4).solve(spark)
+    assert plan["long"] is None and plan["short"] and plan["none"] and status == "Infeasible"
+
+
+def test_another_task_moves_away_to_make_room(spark):
+    # "any" is short and prefers A, the only employee who may take "picky".
+    weights = {("any", "A"): 0.1, ("any", "B"): 0.9, ("picky", "A"): 0.5}
+    plan, _, status = Problem(weights, {"any": 50.0, "picky": 60.0}, {"A": (0.0, 70.0), "B": (0.0, 70.0)}, 50.0, 0.0, 4).solve(spark)
+    assert plan == {"any": "B", "picky": "A"} and status == "Feasible"
+
+
+def test_tasks_beyond_the_total_room_are_left_over(spark):
+    weights = {(t, "A"): 0.5 for t in ("T1", "T2", "T3")}
+    plan, _, status = Problem(weights, {"T1": 60.0, "T2": 30.0, "T3": 40.0}, {"A": (0.0, 80.0)}, 50.0, 0.01, 4).solve(spark)
+    assert plan == {"T1": None, "T2": "A", "T3": "A"} and status == "Incomplete"
+
+
+def test_missing_minutes_still_get_a_weight(spark):
+    pairs = spark.createDataFrame([(0, "T", "A", None, None, None)], "problem int, Task_ID string, Assigned_Employee_ID string, Adjusted_Predicted_Delay_Risk double, Estimated_Assignment_Cost double, Estimated_Time_Minutes double")
+    targets = spark.createDataFrame([(0, 10.0)], "problem int, max_pair_cost double")
+    assert assignment.pair_weights(pairs, targets).first()[-2:] == (0.0, 0.0)

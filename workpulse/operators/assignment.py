@@ -1,4 +1,4 @@
-"""Solving the assignment instance as a distributed, iterative Spark job.
+"""Solving assignment instances as distributed, iterative Spark jobs.
 
 Objective (per instance): ``sum w_te x_te + b * sum_e |L_e + m_e - T|`` with
 ``w_te = 0.60 risk + 0.15 cost / max cost`` and ``b = 0.25 / max(T, 1)``,
@@ -6,18 +6,17 @@ subject to each task once, ``m_e <= cap_e`` and at most ``K`` tasks each.
 This is a generalised assignment problem with a balance term (NP-hard); no
 integer solver is involved. Instead:
 
-1. *Construct* in rounds: every open task proposes to its cheapest feasible
-   employee (marginal objective); each employee accepts proposals in order
-   while its running minutes and count fit (a window per employee).
-2. *Improve* in rounds: generate every single-task move and every two-task
-   swap by joins, keep the improving feasible ones, and apply a set of
-   changes that touch disjoint employees (each is the best change of both
-   its employees), so their gains add up exactly.
+1. *Place* in rounds: every open task proposes to the cheapest employee with
+   room, and employees accept the shortest proposals first. When no employee
+   has room for an open task, another task moves away where that makes room.
+2. *Improve* in rounds: every single-task transfer and every swap of two
+   tasks is priced by joins. Changes that are the best of both employees they
+   touch are applied together; they share no employee, so their gains add up.
 3. *Bound*: a lower bound valid for every feasible plan certifies the gap.
 
 Every round is a handful of joins and aggregates keyed by ``problem``, so
-many instances are solved by the same jobs in parallel; the plan is
-checkpointed each round to keep lineage short.
+many instances are solved by the same jobs in parallel. Each round's plan is
+checkpointed: a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -25,12 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workpulse.functions.shipping import ship_by_value
 from workpulse.operators.planning import BALANCE_WEIGHT, COST_WEIGHT, RISK_WEIGHT
 
-ship_by_value(__name__)
-
-IMPROVEMENT_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
+PLAN_KEY = ["problem", "Task_ID"]
+PAIR_KEY = ["problem", "Task_ID", "Employee_ID"]
+EMPLOYEE_KEY = ["problem", "Employee_ID"]
 
 
 def pair_weights(pairs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -60,150 +59,126 @@ def instance_scalars(targets: DataFrame) -> DataFrame:
     )
 
 
-def _state(plan: DataFrame, weights: DataFrame, limits: DataFrame) -> DataFrame:
-    used = (
-        plan.join(weights.select("problem", "Task_ID", "Employee_ID", "p"), ["problem", "Task_ID", "Employee_ID"])
-        .groupBy("problem", "Employee_ID")
-        .agg(F.sum("p").alias("m"), F.count(F.lit(1)).alias("k"))
-    )
-    return limits.join(used, ["problem", "Employee_ID"], "left").select(
-        "problem", "Employee_ID", "L", "cap", F.coalesce("m", F.lit(0.0)).alias("m"), F.coalesce("k", F.lit(0)).alias("nk")
-    )
+def _save(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing to the session's checkpoint folder (survives executor loss)."""
+    return df.checkpoint(eager=True)
 
 
-def _dev(load: Column, target: Column) -> Column:
-    return F.abs(load - target)
+def workloads(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every candidate with the minutes ``m`` and the number ``k`` of the tasks that the plan gives them."""
+    used = plan.join(weights, PAIR_KEY).groupBy(*EMPLOYEE_KEY).agg(F.sum("p").alias("m"), F.count("*").alias("k"))
+    return employees.join(used, EMPLOYEE_KEY, "left").fillna(0, ["m", "k"])
 
 
-def _fits(m_after: Column, cap: Column, k_after: Column, limit: Column) -> Column:
-    return (m_after <= cap + F.lit(1e-9)) & (limit.isNull() | (k_after <= limit))
+def _within(minutes: Column, capacity: Column, count: Column, limit: Column) -> Column:
+    return (minutes <= capacity + TOLERANCE) & (limit.isNull() | (count <= limit))
 
 
-def _save(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the session's checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+def _imbalance(load: Column) -> Column:
+    return F.col("b") * F.abs(load - F.col("T"))
+
+
+def transfers(plan: DataFrame, weights: DataFrame, state: DataFrame) -> DataFrame:
+    """Each placed ``task`` with every other employee it may go to: from ``e1`` to ``e2``, at linear cost ``dw``."""
+    side = lambda n: state.select("problem", *(F.col(c).alias(f"{name}{n}") for c, name in (("Employee_ID", "e"), ("L", "L"), ("cap", "cap"), ("m", "m"), ("k", "k"))))
+    placed = plan.join(weights, PAIR_KEY).select("problem", "Task_ID", F.col("Employee_ID").alias("e1"), F.col("w").alias("w1"), "p")
+    others = weights.select("problem", "Task_ID", F.col("Employee_ID").alias("e2"), F.col("w").alias("w2"))
+    scalars = state.select("problem", "T", "b", "kmax").distinct()
+    steps = placed.join(others, PLAN_KEY).where("e1 <> e2").join(side(1), ["problem", "e1"]).join(side(2), ["problem", "e2"]).join(scalars, "problem")
+    return steps.withColumnRenamed("Task_ID", "task").withColumn("dw", F.col("w2") - F.col("w1")).drop("w1", "w2")
+
+
+def improving_changes(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every transfer and swap that keeps the limits and lowers the objective: ``problem`` and a ``change`` ordered by gain.
+
+    A change sends ``t1`` from ``e1`` to ``e2`` and, in a swap, ``t2`` the other way.
+    """
+    steps = transfers(plan, weights, workloads(plan, weights, employees))
+    load1, load2, p = F.col("L1") + F.col("m1"), F.col("L2") + F.col("m2"), F.col("p")
+
+    def priced(rows: DataFrame, linear: Column, shifted: Column, second: Column) -> DataFrame:
+        delta = linear + _imbalance(load1 - shifted) - _imbalance(load1) + _imbalance(load2 + shifted) - _imbalance(load2)
+        change = F.struct(delta.alias("delta"), F.col("task").alias("t1"), second.alias("t2"), "e1", "e2")
+        return rows.select("problem", change.alias("change")).where(F.col("change.delta") < -TOLERANCE)
+
+    moves = steps.where(_within(F.col("m2") + p, F.col("cap2"), F.col("k2") + 1, F.col("kmax")))
+    back = steps.select("problem", F.col("e1").alias("e2"), F.col("e2").alias("e1"), F.col("task").alias("other"), F.col("p").alias("other_p"), F.col("dw").alias("other_dw"))
+    shifted = p - F.col("other_p")
+    swaps = steps.where("e1 < e2").join(back, ["problem", "e1", "e2"])
+    swaps = swaps.where((F.col("m1") - shifted <= F.col("cap1") + TOLERANCE) & (F.col("m2") + shifted <= F.col("cap2") + TOLERANCE))
+    return priced(moves, F.col("dw"), p, F.lit(None).cast("string")).unionByName(priced(swaps, F.col("dw") + F.col("other_dw"), shifted, F.col("other")))
 
 
-def construct(weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Greedy feasible plan built in proposal rounds; tasks that fit nowhere stay unassigned."""
-    spark = weights.sparkSession
-    plan = _save(spark.createDataFrame([], "problem int, Task_ID string, Employee_ID string"))
+def improve(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Change a plan that keeps the limits until no transfer or swap lowers the objective by more than ``TOLERANCE``."""
     while True:
-        state = _state(plan, weights, limits)
-        open_pairs = weights.join(plan.select("problem", "Task_ID"), ["problem", "Task_ID"], "left_anti")
-        cand = open_pairs.join(state, ["problem", "Employee_ID"]).join(scalars, "problem")
-        marginal = F.col("w") + F.col("b") * (_dev(F.col("L") + F.col("m") + F.col("p"), F.col("T")) - _dev(F.col("L") + F.col("m"), F.col("T")))
-        cand = cand.where(_fits(F.col("m") + F.col("p"), F.col("cap"), F.col("nk") + 1, F.col("kmax"))).withColumn("cost", marginal)
-        # Each task proposes to its cheapest feasible employee; regret = gap to its second choice.
-        ranked = cand.groupBy("problem", "Task_ID").agg(
-            F.min_by(F.struct("Employee_ID", "p"), F.struct("cost", "Employee_ID")).alias("best"),
-            F.min("cost").alias("c1"),
-            F.count(F.lit(1)).alias("options"),
+        touched = improving_changes(plan, weights, employees).select("problem", "change", F.explode(F.array("change.e1", "change.e2")).alias("employee"))
+        best = touched.groupBy("problem", "employee").agg(F.min("change").alias("change"))
+        chosen = best.groupBy("problem", "change").count().where("count = 2")
+        sent = F.array(
+            F.struct(F.col("change.t1").alias("Task_ID"), F.col("change.e2").alias("to")), F.struct(F.col("change.t2").alias("Task_ID"), F.col("change.e1").alias("to"))
         )
-        proposals = ranked.select("problem", "Task_ID", F.col("best.Employee_ID").alias("Employee_ID"), F.col("best.p").alias("p"), "c1")
-        w = Window.partitionBy("problem", "Employee_ID").orderBy(F.col("p").desc(), F.col("c1").asc(), F.col("Task_ID").asc())
-        accepted = (
-            proposals.join(state, ["problem", "Employee_ID"])
-            .join(scalars, "problem")
-            .withColumn("__run_m", F.sum("p").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("__run_k", F.row_number().over(w))
-            .where(_fits(F.col("m") + F.col("__run_m"), F.col("cap"), F.col("nk") + F.col("__run_k"), F.col("kmax")))
-            .select("problem", "Task_ID", "Employee_ID")
-        )
-        accepted = _save(accepted)
-        if accepted.isEmpty():
-            break
-        plan = _save(plan.unionByName(accepted))
-    return plan
+        updates = _save(chosen.select("problem", F.inline(sent)).where("Task_ID is not null"))
+        if updates.isEmpty():
+            return plan
+        plan = _save(plan.join(updates, PLAN_KEY, "left").select(*PLAN_KEY, F.coalesce("to", "Employee_ID").alias("Employee_ID")))
 
 
-def _changes(plan: DataFrame, weights: DataFrame, state: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Every feasible improving move and swap: (problem, cid, delta, ea, eb, t1, to1, t2, to2)."""
-    cur = plan.join(weights, ["problem", "Task_ID", "Employee_ID"]).select(
-        "problem", "Task_ID", F.col("Employee_ID").alias("e1"), F.col("w").alias("w11"), "p"
-    )
-    alt = weights.select("problem", "Task_ID", F.col("Employee_ID").alias("e2"), F.col("w").alias("w12"))
-    s1 = state.select("problem", F.col("Employee_ID").alias("e1"), F.col("L").alias("L1"), F.col("cap").alias("cap1"), F.col("m").alias("m1"), F.col("nk").alias("k1"))
-    s2 = state.select("problem", F.col("Employee_ID").alias("e2"), F.col("L").alias("L2"), F.col("cap").alias("cap2"), F.col("m").alias("m2"), F.col("nk").alias("k2"))
-    T, b, K = F.col("T"), F.col("b"), F.col("kmax")
-
-    moves = cur.join(alt, ["problem", "Task_ID"]).where(F.col("e1") != F.col("e2")).join(s1, ["problem", "e1"]).join(s2, ["problem", "e2"]).join(scalars, "problem")
-    p = F.col("p")
-    move_delta = (
-        F.col("w12")
-        - F.col("w11")
-        + b * (_dev(F.col("L2") + F.col("m2") + p, T) - _dev(F.col("L2") + F.col("m2"), T))
-        + b * (_dev(F.col("L1") + F.col("m1") - p, T) - _dev(F.col("L1") + F.col("m1"), T))
-    )
-    moves = moves.where(_fits(F.col("m2") + p, F.col("cap2"), F.col("k2") + 1, K)).select(
-        "problem",
-        F.concat(F.lit("m|"), F.col("Task_ID"), F.lit("|"), F.col("e2")).alias("cid"),
-        move_delta.alias("delta"),
-        F.col("e1").alias("ea"),
-        F.col("e2").alias("eb"),
-        F.col("Task_ID").alias("t1"),
-        F.col("e2").alias("to1"),
-        F.lit(None).cast("string").alias("t2"),
-        F.lit(None).cast("string").alias("to2"),
-    )
+def place_open_tasks(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add open tasks to the plan, shortest first, until no employee has or can be given room for another one."""
+    while True:
+        state = workloads(plan, weights, employees)
+        waiting = weights.join(plan, PLAN_KEY, "left_anti").join(state, EMPLOYEE_KEY)
+        load, p = F.col("L") + F.col("m"), F.col("p")
+        cost = F.col("w") + _imbalance(load + p) - _imbalance(load)
+        roomy = waiting.where(_within(F.col("m") + p, F.col("cap"), F.col("k") + 1, F.col("kmax")))
+        choice = F.min(F.struct(cost.alias("cost"), "Employee_ID", "p", "m", "k", "cap", "kmax")).alias("choice")
+        queue = Window.partitionBy(*EMPLOYEE_KEY).orderBy("p", "cost", "Task_ID")
+        queued = roomy.groupBy(*PLAN_KEY).agg(choice).select(*PLAN_KEY, "choice.*").select(
+            "*", F.sum("p").over(queue.rowsBetween(Window.unboundedPreceding, 0)).alias("minutes"), F.row_number().over(queue).alias("place")
+        )
+        accepted = _save(queued.where(_within(F.col("m") + F.col("minutes"), F.col("cap"), F.col("k") + F.col("place"), F.col("kmax"))).select(*PAIR_KEY))
+        if accepted.isEmpty():
+            accepted = _save(make_room(plan, weights, state, waiting))
+            if accepted.isEmpty():
+                return plan
+        plan = _save(plan.join(accepted, PLAN_KEY, "left_anti").unionByName(accepted))
 
-    # Swaps: task t1 (at e1) may go to e2, and a task t2 now at e2 may go to e1.
-    other = cur.select("problem", F.col("Task_ID").alias("t2"), F.col("e1").alias("e2"), F.col("w11").alias("w22"), F.col("p").alias("p2"))
-    back = weights.select("problem", F.col("Task_ID").alias("t2"), F.col("Employee_ID").alias("e1"), F.col("w").alias("w21"))
-    swaps = (
-        cur.join(alt, ["problem", "Task_ID"])
-        .where(F.col("e1") < F.col("e2"))
-        .join(other, ["problem", "e2"])
-        .join(back, ["problem", "t2", "e1"])
-        .join(s1, ["problem", "e1"])
-        .join(s2, ["problem", "e2"])
-        .join(scalars, "problem")
-    )
-    m1n = F.col("m1") - p + F.col("p2")
-    m2n = F.col("m2") - F.col("p2") + p
-    swap_delta = (
-        F.col("w12") + F.col("w21") - F.col("w11") - F.col("w22")
-        + b * (_dev(F.col("L1") + m1n, T) - _dev(F.col("L1") + F.col("m1"), T))
-        + b * (_dev(F.col("L2") + m2n, T) - _dev(F.col("L2") + F.col("m2"), T))
-    )
-    swaps = swaps.where((m1n <= F.col("cap1") + F.lit(1e-9)) & (m2n <= F.col("cap2") + F.lit(1e-9))).select(
-        "problem",
-        F.concat(F.lit("s|"), F.col("Task_ID"), F.lit("|"), F.col("t2")).alias("cid"),
-        swap_delta.alias("delta"),
-        F.col("e1").alias("ea"),
-        F.col("e2").alias("eb"),
-        F.col("Task_ID").alias("t1"),
-        F.col("e2").alias("to1"),
-        F.col("t2"),
-        F.col("e1").alias("to2"),
-    )
-    return moves.unionByName(swaps).where(F.col("delta") < -IMPROVEMENT_TOLERANCE)
 
+def make_room(plan: DataFrame, weights: DataFrame, state: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Per instance, the shortest open task that fits once another task has moved away: new places of both."""
+    movable = transfers(plan, weights, state).where(_within(F.col("m2") + F.col("p"), F.col("cap2"), F.col("k2") + 1, F.col("kmax")))
+    movable = movable.select("problem", F.col("e1").alias("Employee_ID"), F.col("task").alias("moved"), F.col("p").alias("moved_p"), F.col("e2").alias("to"), "dw")
+    freed = waiting.join(movable, EMPLOYEE_KEY).where(F.col("m") - F.col("moved_p") + F.col("p") <= F.col("cap") + TOLERANCE)
+    best = freed.groupBy("problem").agg(F.min(F.struct("p", (F.col("w") + F.col("dw")).alias("cost"), "Task_ID", "Employee_ID", "moved", "to")).alias("best"))
+    places = F.array(F.struct("best.Task_ID", "best.Employee_ID"), F.struct(F.col("best.moved").alias("Task_ID"), F.col("best.to").alias("Employee_ID")))
+    return best.select("problem", F.inline(places))
 
-def _disjoint_best(changes: DataFrame) -> DataFrame:
-    """Changes that are the best (lowest delta, then id) of both employees they touch; no two share an employee."""
-    touch = changes.select("problem", F.col("ea").alias("e"), "delta", "cid").unionByName(changes.select("problem", F.col("eb").alias("e"), "delta", "cid"))
-    best = touch.groupBy("problem", "e").agg(F.min(F.struct("delta", "cid")).alias("best")).select("problem", "e", F.col("best.cid").alias("bcid"))
-    ba = best.select("problem", F.col("e").alias("ea"), F.col("bcid").alias("ba"))
-    bb = best.select("problem", F.col("e").alias("eb"), F.col("bcid").alias("bb"))
-    return changes.join(ba, ["problem", "ea"]).join(bb, ["problem", "eb"]).where((F.col("ba") == F.col("cid")) & (F.col("bb") == F.col("cid")))
 
+def solve_instances(weights: DataFrame, limits: DataFrame, scalars: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """A locally optimal plan for every instance: every task with its employee, and the plan's ``objective`` and ``status``.
 
-def improve(plan: DataFrame, weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Local search from a feasible plan until no move or swap lowers the objective by more than 1e-9."""
-    plan = _save(plan.select("problem", "Task_ID", "Employee_ID"))
+    ``start`` is a plan to improve; it has to keep the limits. A task that no employee has room
+    for has no employee and adds nothing to the objective. The status is 'Infeasible' when a
+    task exceeds every allowed employee's capacity, which proves that no full plan exists,
+    'Incomplete' when tasks are left over without such proof, else 'Feasible'.
+    """
+    weights, employees = _save(weights), _save(limits.join(scalars, "problem"))
+    plan = _save(weights.select(*PAIR_KEY).limit(0) if start is None else start.select(*PAIR_KEY))
+    plan = improve(place_open_tasks(plan, weights, employees), weights, employees)
     while True:
-        state = _state(plan, weights, limits)
-        chosen = _save(_disjoint_best(_changes(plan, weights, state, scalars)))
-        if chosen.isEmpty():
+        # A local optimum may have made room for a task that was left over.
+        grown = place_open_tasks(plan, weights, employees)
+        if grown.count() == plan.count():
             break
-        updates = chosen.select("problem", F.col("t1").alias("Task_ID"), F.col("to1").alias("__new")).unionByName(
-            chosen.where(F.col("t2").isNotNull()).select("problem", F.col("t2").alias("Task_ID"), F.col("to2").alias("__new"))
-        )
-        plan = _save(
-            plan.join(updates, ["problem", "Task_ID"], "left").select("problem", "Task_ID", F.coalesce("__new", "Employee_ID").alias("Employee_ID"))
-        )
-    return plan
+        plan = improve(grown, weights, employees)
+    linear = plan.join(weights, PAIR_KEY).groupBy("problem").agg(F.sum("w").alias("linear"))
+    spread = workloads(plan, weights, employees).groupBy("problem").agg(F.sum(_imbalance(F.col("L") + F.col("m"))).alias("spread"))
+    fits = weights.join(employees, EMPLOYEE_KEY).groupBy(*PLAN_KEY).agg(F.bool_or(F.col("p") <= F.col("cap") + TOLERANCE).alias("fits"))
+    tasks = fits.join(plan, PLAN_KEY, "left")
+    status = F.when(~F.bool_and("fits"), "Infeasible").when(F.bool_or(F.col("Employee_ID").isNull()), "Incomplete").otherwise("Feasible")
+    totals = tasks.groupBy("problem").agg(status.alias("status")).join(spread, "problem").join(linear, "problem", "left")
+    return tasks.join(totals, "problem").select(*PAIR_KEY, (F.coalesce("linear", F.lit(0.0)) + F.col("spread")).alias("objective"), "status")
 
 
 def lower_bound(weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
@@ -221,157 +196,3 @@ def lower_bound(weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> Da
     return tasks_part.join(over, "problem", "left").select(
         "problem", (F.col("__lin") + F.lit(2.0) * F.coalesce(F.col("b"), F.lit(0.0)) * F.coalesce(F.col("__over"), F.lit(0.0))).alias("lower_bound")
     )
-
-
-# ---------------------------------------------------------------------------
-# Per-instance search on executors
-# ---------------------------------------------------------------------------
-
-SOLUTION_SCHEMA = "problem long, Task_ID string, Employee_ID string, objective double, status string"
-
-
-def _search_instance(rows):
-    """Construct-then-improve on one instance held by one task (numpy).
-
-    ``rows`` is a pandas frame of allowed pairs with the employee and
-    instance scalars attached and ``start`` naming a starting employee per
-    task (NULL when there is none). Returns every task; those that no employee
-    has room for have none, add nothing to the objective and do not keep the
-    others from being improved. Status is 'Infeasible' when a task exceeds
-    every allowed employee's capacity, which proves that no full plan exists,
-    'Incomplete' when tasks are left over without such proof, else 'Feasible'.
-    """
-    import numpy as np
-    import pandas as pd
-
-    problem = rows["problem"].iloc[0]
-    tasks = sorted(rows["Task_ID"].unique())
-    emps = sorted(rows["Employee_ID"].unique())
-    ti = {t: i for i, t in enumerate(tasks)}
-    ei = {e: j for j, e in enumerate(emps)}
-    nt, ne = len(tasks), len(emps)
-    W = np.full((nt, ne), np.inf)
-    r_t = rows["Task_ID"].map(ti).to_numpy()
-    r_e = rows["Employee_ID"].map(ei).to_numpy()
-    W[r_t, r_e] = rows["w"].to_numpy()
-    P = np.zeros(nt)
-    P[r_t] = rows["p"].to_numpy()
-    emp_rows = rows.drop_duplicates("Employee_ID")
-    L = np.zeros(ne)
-    cap = np.zeros(ne)
-    L[emp_rows["Employee_ID"].map(ei).to_numpy()] = emp_rows["L"].to_numpy()
-    cap[emp_rows["Employee_ID"].map(ei).to_numpy()] = emp_rows["cap"].to_numpy()
-    T = float(rows["T"].iloc[0])
-    b = float(rows["b"].iloc[0])
-    K = rows["kmax"].iloc[0]
-    K = np.inf if pd.isna(K) else float(K)
-    eps = 1e-9
-
-    def objective(a):
-        on = np.flatnonzero(a >= 0)
-        m = np.bincount(a[on], weights=P[on], minlength=ne)
-        return float(W[on, a[on]].sum() + b * np.abs(L + m - T).sum())
-
-    def is_feasible(a):
-        if (a < 0).any() or np.isinf(W[np.arange(nt), a]).any():
-            return False
-        m = np.bincount(a, weights=P, minlength=ne)
-        k = np.bincount(a, minlength=ne)
-        return bool((m <= cap + eps).all() and (k <= K).all())
-
-    a = np.full(nt, -1)
-    start = rows.dropna(subset=["start"]).drop_duplicates("Task_ID")
-    for t, e in zip(start["Task_ID"], start["start"]):
-        if e in ei:
-            a[ti[t]] = ei[e]
-    if not is_feasible(a):
-        a = np.full(nt, -1)
-
-    def place_open(a):
-        """Give open tasks to employees with room, moving one other task away where that makes room."""
-        # Shortest tasks first, so that as many as possible find room.
-        for i in sorted(np.flatnonzero(a < 0), key=lambda i: (P[i], np.isfinite(W[i]).sum(), tasks[i])):
-            placed = a >= 0
-            m = np.bincount(a[placed], weights=P[placed], minlength=ne)
-            k = np.bincount(a[placed], minlength=ne)
-            fits = np.isfinite(W[i]) & (m + P[i] <= cap + eps) & (k + 1 <= K)
-            if fits.any():
-                marginal = W[i] + b * (np.abs(L + m + P[i] - T) - np.abs(L + m - T))
-                a[i] = int(np.argmin(np.where(fits, marginal, np.inf)))
-                continue
-            for h in np.flatnonzero(placed & np.isfinite(W[i, a]) & (m[a] - P + P[i] <= cap[a] + eps)):
-                other = np.isfinite(W[h]) & (m + P[h] <= cap + eps) & (k + 1 <= K)
-                other[a[h]] = False
-                if other.any():
-                    a[i], a[h] = a[h], int(np.argmin(np.where(other, W[h], np.inf)))
-                    break
-
-    place_open(a)
-    # Best-improvement local search over single moves and pairwise swaps.
-    everything, all_w, all_p = a, W, P
-    while True:
-        placed = np.flatnonzero(everything >= 0)
-        a, W, P, idx = everything[placed], all_w[placed], all_p[placed], np.arange(len(placed))
-        if not len(placed):
-            break
-        m = np.bincount(a, weights=P, minlength=ne)
-        k = np.bincount(a, minlength=ne)
-        dev = np.abs(L + m - T)
-        cur_w = W[idx, a]
-        # Moves: task i from a[i] to j.
-        gain_to = b * (np.abs(L[None, :] + m[None, :] + P[:, None] - T) - dev[None, :])
-        gain_from = b * (np.abs(L[a] + m[a] - P - T) - dev[a])
-        move = W - cur_w[:, None] + gain_to + gain_from[:, None]
-        ok = np.isfinite(W) & (m[None, :] + P[:, None] <= cap[None, :] + eps) & (k[None, :] + 1 <= K)
-        ok[idx, a] = False
-        move = np.where(ok, move, np.inf)
-        # Swaps: task i (at a[i]) and task h (at a[h]) trade employees.
-        ea, eb = a[:, None], a[None, :]
-        new_a = m[ea] - P[:, None] + P[None, :]
-        new_b = m[eb] - P[None, :] + P[:, None]
-        swap = (
-            W[idx[:, None], eb] + W[idx[None, :], ea] - cur_w[:, None] - cur_w[None, :]
-            + b * (np.abs(L[ea] + new_a - T) - dev[ea])
-            + b * (np.abs(L[eb] + new_b - T) - dev[eb])
-        )
-        sok = (ea < eb) & np.isfinite(swap) & (new_a <= cap[ea] + eps) & (new_b <= cap[eb] + eps)
-        swap = np.where(sok, swap, np.inf)
-        best_move = np.unravel_index(np.argmin(move), move.shape)
-        best_swap = np.unravel_index(np.argmin(swap), swap.shape)
-        dm, ds = move[best_move], swap[best_swap]
-        if min(dm, ds) >= -1e-9:
-            # A local optimum may have made room for a task that was left over.
-            W, P, left = all_w, all_p, (everything < 0).sum()
-            place_open(everything)
-            if (everything < 0).sum() == left:
-                break
-            continue
-        if dm <= ds:
-            a[best_move[0]] = best_move[1]
-        else:
-            i, h = best_swap
-            a[i], a[h] = a[h], a[i]
-        everything[placed] = a
-    W, P = all_w, all_p
-    open_tasks = everything < 0
-    out = pd.DataFrame({"Task_ID": tasks, "Employee_ID": [emps[j] if j >= 0 else None for j in everything]})
-    fits_nobody = (~(np.isfinite(W) & (P[:, None] <= cap[None, :] + eps)).any(axis=1)).any()
-    status = "Infeasible" if fits_nobody else "Incomplete" if open_tasks.any() else "Feasible"
-    out["problem"], out["objective"], out["status"] = problem, objective(everything), status
-    return out[["problem", "Task_ID", "Employee_ID", "objective", "status"]]
-
-
-def solve_instances(weights: DataFrame, limits: DataFrame, scalars: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Best plan found for every instance, each instance searched by one task.
-
-    Instances are independent, so they spread across executors by
-    ``problem``; one instance's rows are its allowed pairs, whose number the
-    selection parameters bound.
-    """
-    rows = weights.join(limits, ["problem", "Employee_ID"]).join(scalars, "problem")
-    if start is not None:
-        rows = rows.join(start.select("problem", "Task_ID", F.col("Employee_ID").alias("start")), ["problem", "Task_ID"], "left")
-    else:
-        rows = rows.withColumn("start", F.lit(None).cast("string"))
-    rows = rows.select("problem", "Task_ID", "Employee_ID", "w", "p", "L", "cap", "T", "b", "kmax", "start")
-    return rows.groupBy("problem").applyInPandas(_search_instance, SOLUTION_SCHEMA)

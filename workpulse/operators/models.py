@@ -54,35 +54,28 @@ def stratified_split(frame: DataFrame, seed: int = SEED, test_fraction: float =
     """Add ``split`` ('train' or 'test'): exactly ceil(fraction * n) test rows shared among classes in proportion.
 
     Membership depends on a seeded hash of each row's content, not on
-    partitioning. Each class takes the rows with the smallest hashes: hash
-    prefix buckets are counted (at most 2 x 65536 rows), the bucket holding
-    each class's quota boundary is found from running counts, and only rows
-    in that bucket are ranked exactly. No window spans a whole class.
+    partitioning. Each class takes the rows with the smallest hashes: rows are
+    counted per hash prefix (at most 2 x 65536 counts), running counts show
+    the prefix at which each class reaches its quota, and only the rows with
+    that prefix are ranked. All others are placed by comparing two numbers.
     """
     counts = {r[LABEL_COLUMN]: r["count"] for r in frame.groupBy(LABEL_COLUMN).count().collect()}
     quota = _test_quotas(counts.get(0, 0), counts.get(1, 0), test_fraction)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in frame.columns])
-    keyed = frame.withColumn("__h", h).withColumn("__bucket", F.shiftrightunsigned(F.col("__h"), 64 - SPLIT_BUCKET_BITS))
-    quotas = frame.sparkSession.createDataFrame([(c, q) for c, q in quota.items()], f"{LABEL_COLUMN} int, __quota long")
-    per_bucket = keyed.groupBy(LABEL_COLUMN, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    run = Window.partitionBy(LABEL_COLUMN).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_bucket.withColumn("__cum", F.sum("__n").over(run)).join(F.broadcast(quotas), LABEL_COLUMN)
-    # Per bucket: all test, all train, or the boundary bucket with how many of its rows are test.
-    plan = cum.select(
-        LABEL_COLUMN,
-        "__bucket",
-        F.when(F.col("__cum") <= F.col("__quota"), F.col("__n"))
-        .when(F.col("__cum") - F.col("__n") >= F.col("__quota"), F.lit(0))
-        .otherwise(F.col("__quota") - (F.col("__cum") - F.col("__n")))
-        .alias("__take"),
-        F.col("__n"),
-    )
-    joined = keyed.join(plan, [LABEL_COLUMN, "__bucket"])
-    inside = Window.partitionBy(LABEL_COLUMN, "__bucket").orderBy("__h", *frame.columns)
-    boundary = (F.col("__take") > 0) & (F.col("__take") < F.col("__n"))
-    rank = F.when(boundary, F.row_number().over(inside))
-    is_test = (F.col("__take") == F.col("__n")) & (F.col("__take") > 0) | (boundary & (rank <= F.col("__take")))
-    return joined.select(*frame.columns, F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    label, prefix = F.col(LABEL_COLUMN), F.shiftrightunsigned("__hash", 64 - SPLIT_BUCKET_BITS)
+    keyed = frame.withColumn("__hash", F.xxhash64(F.lit(seed), *frame.columns)).withColumn("__prefix", prefix)
+    per_prefix = keyed.groupBy(LABEL_COLUMN, "__prefix").agg(F.count("*").alias("rows"))
+    running = F.sum("rows").over(Window.partitionBy(LABEL_COLUMN).orderBy("__prefix"))
+    wanted = F.when(label == 1, F.lit(quota[1])).otherwise(F.lit(quota[0]))
+    reached = per_prefix.withColumn("total", running).where((F.col("total") >= wanted) & (F.col("total") - F.col("rows") < wanted))
+    # Where a class gives no test row, no prefix is reached and all its rows train.
+    edges = {r[LABEL_COLUMN]: (r["__prefix"], quota[r[LABEL_COLUMN]] - r["total"] + r["rows"]) for r in reached.collect()}
+    (edge0, take0), (edge1, take1) = edges.get(0, (-1, 0)), edges.get(1, (-1, 0))
+    edge, take = F.when(label == 1, F.lit(edge1)).otherwise(F.lit(edge0)), F.when(label == 1, F.lit(take1)).otherwise(F.lit(take0))
+    rank = F.row_number().over(Window.partitionBy(LABEL_COLUMN).orderBy("__hash", *frame.columns))
+    side = lambda is_test: F.when(is_test, "test").otherwise("train").alias("split")
+    clear = keyed.where(F.col("__prefix") != edge).select(*frame.columns, side(F.col("__prefix") < edge))
+    ranked = keyed.where(F.col("__prefix") == edge).withColumn("__rank", rank)
+    return clear.unionByName(ranked.select(*frame.columns, side(F.col("__rank") <= take)))
 
 
 def split_counts(split: DataFrame) -> DataFrame:

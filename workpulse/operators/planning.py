@@ -74,34 +74,35 @@ def employee_summary(eng: DataFrame) -> DataFrame:
 
 
 def latest_task_versions(eng: DataFrame) -> DataFrame:
-    """One row per Task_ID (Unknown excluded): the latest load, then the larger flag.
+    """Per known Task_ID its latest version: the latest load, then the larger flag.
 
-    The winning key per Task_ID is a partial (map-side) aggregate, so a
-    Task_ID repeated very often costs no shuffle skew; rows are then matched
-    back to it.
+    ``conflicting`` tells whether equally late rows differ in any column. One aggregate with
+    map-side combination over a few narrow values; the rows themselves are not shuffled.
     """
-    known = eng.where(F.col("Task_ID") != UNKNOWN)
-    best = known.groupBy("Task_ID").agg(F.max(F.struct("loaded_at", "Delay_Flag")).alias("__best"))
-    return known.join(best, "Task_ID").where(F.struct("loaded_at", "Delay_Flag") == F.col("__best")).drop("__best")
-
-
-def conflicting_task_versions(eng: DataFrame) -> DataFrame:
-    """Task_IDs whose winning rows still differ in some column."""
-    winners = latest_task_versions(eng).select(*eng.columns).dropDuplicates()
-    return winners.groupBy("Task_ID").count().where(F.col("count") > 1).select("Task_ID")
+    content = F.xxhash64(*eng.columns, *[F.col(c).isNull() for c in eng.columns])
+    known = eng.where(F.col("Task_ID") != UNKNOWN).select("Task_ID", "loaded_at", "Delay_Flag", "Task_Start_Time", content.alias("content"))
+    latest = known.groupBy("Task_ID").agg(
+        F.max(F.struct("loaded_at", "Delay_Flag", "content", "Task_Start_Time")).alias("latest"),
+        F.max(F.struct("loaded_at", "Delay_Flag", F.bitwise_not("content").alias("content"))).alias("opposite"),
+    )
+    conflicting = F.col("latest.content") != F.bitwise_not("opposite.content")
+    return latest.select("Task_ID", "latest.loaded_at", "latest.Delay_Flag", "latest.Task_Start_Time", conflicting.alias("conflicting"))
 
 
-def recent_tasks(eng: DataFrame, max_tasks: int = 25, check_conflicts: bool = True) -> DataFrame:
+def recent_tasks(eng: DataFrame, max_tasks: int = 25) -> DataFrame:
     """The ``max_tasks`` most recently started eligible tasks (NULL starts last, ties by Task_ID descending).
 
     Fails naming the Task_IDs whose latest versions disagree.
     """
-    if check_conflicts:
-        bad = [r["Task_ID"] for r in conflicting_task_versions(eng).limit(20).collect()]
-        if bad:
-            raise ValueError("Task_IDs with conflicting latest versions: " + ", ".join(sorted(bad)))
-    versions = latest_task_versions(eng).select(*eng.columns).dropDuplicates(["Task_ID"])
-    return versions.orderBy(F.desc_nulls_last("Task_Start_Time"), F.desc("Task_ID")).limit(max_tasks)
+    order = [F.desc_nulls_last("Task_Start_Time"), F.desc("Task_ID")]
+    latest = latest_task_versions(eng)
+    # Conflicting versions sort first, so one small result shows both them and the selection.
+    chosen = latest.orderBy(F.desc("conflicting"), *order).limit(max_tasks).checkpoint()
+    if not chosen.where("conflicting").isEmpty():
+        names = sorted(r["Task_ID"] for r in latest.where("conflicting").select("Task_ID").collect())
+        raise ValueError("Task_IDs with conflicting latest versions: " + ", ".join(names))
+    rows = eng.join(F.broadcast(chosen.select("Task_ID", "loaded_at", "Delay_Flag")), ["Task_ID", "loaded_at", "Delay_Flag"], "left_semi")
+    return rows.dropDuplicates(["Task_ID"]).orderBy(*order)
 
 
 def candidate_employees(summary: DataFrame, tasks: DataFrame, max_employees: int = 12) -> DataFrame:

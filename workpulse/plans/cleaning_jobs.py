@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.operators import cleaning
 from workpulse.plans import dataset
+from workpulse.schema import NUMERIC_COLUMNS
 from workpulse.sources import tasks
 from workpulse.sources.sinks import write_table
 
@@ -26,8 +27,9 @@ def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and type of each column of the cleaned history."""
-    return cleaning.column_types(dataset.clean_history(spark, data_dir))
+    """Name and type of each column of the cleaned history; only schemas are read."""
+    fill_values = dict.fromkeys(NUMERIC_COLUMNS, 0.0)
+    return cleaning.column_types(cleaning.clean_deduplicated(dataset.raw_history(spark, data_dir), fill_values))
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

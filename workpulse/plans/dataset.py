@@ -8,13 +8,14 @@ and ``assignment_plans`` (proposed plans).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.operators.cleaning import clean_deduplicated, drop_duplicate_rows
 from workpulse.operators.features import derive_task_features
-from workpulse.session import checkpoint_root
+from workpulse.session import checkpoint_root, scratch_path
+from workpulse.sources.sinks import write_table
 from workpulse.sources.tasks import load_tasks, read_table
 
 
@@ -37,35 +38,31 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tasks(read(spark, data_dir, "task_log"))
 
 
-def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_duplicate_rows(raw_history(spark, data_dir))
+_STORED: dict[tuple[str, str, str], DataFrame] = {}
 
 
-def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean history; the de-duplicated rows are persisted so the median job and the cleaning share one shuffle."""
-    dedup = deduplicated_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return clean_deduplicated(dedup)
+def _stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table written to shared storage on its first use in a session and read from there ever after.
 
+    Readers load only the columns they need, executors hold none of it between jobs, and a
+    lost executor costs no recomputation.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    if key not in _STORED:
+        path = scratch_path(spark, name)
+        write_table(build(), path)
+        _STORED[key] = spark.read.parquet(path)
+    return _STORED[key]
 
-_SHARED: dict[tuple[str, str], DataFrame] = {}
 
+def deduplicated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored_once(spark, data_dir, "deduplicated-tasks", lambda: drop_duplicate_rows(raw_history(spark, data_dir)))
 
-def engineered_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned history with the nine derived features, built once per session.
 
-    Every report, model and plan starts from this table, so it is persisted
-    (memory, spilling to disk) the first time it is asked for and shared by
-    later jobs of the same session. Lost blocks are rebuilt from lineage.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    cached = _SHARED.get(key)
-    if cached is None:
-        cached = derive_task_features(clean_history(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-        _SHARED[key] = cached
-    return cached
-
-
-def release_shared(spark: SparkSession) -> None:
-    """Unpersist every table this session shared."""
-    for key in [k for k in _SHARED if k[0] == spark.sparkContext.applicationId]:
-        _SHARED.pop(key).unpersist()
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_deduplicated(deduplicated_history(spark, data_dir))
+
+
+def engineered_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned history with the nine derived features, from which every report, model and plan starts."""
+    return _stored_once(spark, data_dir, "engineered-tasks", lambda: derive_task_features(clean_history(spark, data_dir)))

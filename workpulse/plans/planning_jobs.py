@@ -183,8 +183,8 @@ def feasible(plan: DataFrame, inst: Instance) -> DataFrame:
     return inst.targets.select("problem").join(bad, "problem", "left").select("problem", F.col("__bad").isNull().alias("feasible"))
 
 
-def starting_plan(inst: Instance) -> DataFrame:
-    """The round-robin plan, or the original when it is feasible and scores lower; a constructed plan when the chosen one is infeasible."""
+def starting_plan(inst: Instance) -> DataFrame | None:
+    """The round-robin plan, or the original when it is feasible and scores lower; None when the chosen one is infeasible."""
     original, fixed = _stand_in_plans(inst)
 
     def scored(plan: DataFrame, name: str) -> DataFrame:
@@ -198,14 +198,6 @@ def starting_plan(inst: Instance) -> DataFrame:
     return start if ok else None
 
 
-def unplaceable_tasks(inst: Instance) -> list[str]:
-    """Tasks longer than every allowed candidate's capacity: proof that no feasible plan exists."""
-    fits = inst.pairs.join(inst.capacity, ["problem", "Assigned_Employee_ID"]).where(
-        F.coalesce("Estimated_Time_Minutes", F.lit(0.0)) <= F.col("Planning_Capacity_Minutes")
-    )
-    return sorted(r["Task_ID"] for r in inst.tasks.join(fits, ["problem", "Task_ID"], "left_anti").select("Task_ID").collect())
-
-
 def improve_plan_locally(spark: SparkSession, data_dir: str) -> DataFrame:
     """A local optimum under single moves and pairwise swaps, from the stand-in (or original) plan.
 

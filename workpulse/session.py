@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "workpulse",
     driver_memory: str = "16g",
     checkpoint_dir: str | None = None,
@@ -20,16 +20,18 @@ def build_session(
 
     Wall-clock times carry no zone, so the session zone is pinned to UTC; AQE
     re-plans joins and coalesces partitions at run time and splits skewed join
-    partitions (one employee can hold a large share of all rows).
+    partitions (one employee can hold a large share of all rows). The number of
+    shuffle partitions is the cluster's unless given.
     """
     builder = SparkSession.builder
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
         builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -48,12 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # No checkpoint folder named: fall back to the session's table warehouse,
-        # which a cluster keeps on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors")
-        root = f"{warehouse.rstrip('/')}/workpulse-checkpoints"
+        # On a single machine the folder of the session's tables serves as well.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/workpulse-checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
