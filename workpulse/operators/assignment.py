@@ -16,7 +16,7 @@ integer solver is involved. Instead:
 
 Every round is a handful of joins and aggregates keyed by ``problem``, so
 many instances are solved by the same jobs in parallel. Each round's plan is
-checkpointed: a lost executor costs one round.
+written to shared storage: a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.operators.planning import BALANCE_WEIGHT, COST_WEIGHT, RISK_WEIGHT
+from workpulse.sources.sinks import stored
 
 TOLERANCE = 1e-9
 PLAN_KEY = ["problem", "Task_ID"]
@@ -59,11 +60,6 @@ def instance_scalars(targets: DataFrame) -> DataFrame:
     )
 
 
-def _save(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the session's checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
-
-
 def workloads(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
     """Every candidate with the minutes ``m`` and the number ``k`` of the tasks that the plan gives them."""
     used = plan.join(weights, PAIR_KEY).groupBy(*EMPLOYEE_KEY).agg(F.sum("p").alias("m"), F.count("*").alias("k"))
@@ -80,11 +76,10 @@ def _imbalance(load: Column) -> Column:
 
 def transfers(plan: DataFrame, weights: DataFrame, state: DataFrame) -> DataFrame:
     """Each placed ``task`` with every other employee it may go to: from ``e1`` to ``e2``, at linear cost ``dw``."""
-    side = lambda n: state.select("problem", *(F.col(c).alias(f"{name}{n}") for c, name in (("Employee_ID", "e"), ("L", "L"), ("cap", "cap"), ("m", "m"), ("k", "k"))))
+    side = lambda n, *shared: state.select("problem", F.col("Employee_ID").alias(f"e{n}"), *(F.col(c).alias(f"{c}{n}") for c in ("L", "cap", "m", "k")), *shared)
     placed = plan.join(weights, PAIR_KEY).select("problem", "Task_ID", F.col("Employee_ID").alias("e1"), F.col("w").alias("w1"), "p")
     others = weights.select("problem", "Task_ID", F.col("Employee_ID").alias("e2"), F.col("w").alias("w2"))
-    scalars = state.select("problem", "T", "b", "kmax").distinct()
-    steps = placed.join(others, PLAN_KEY).where("e1 <> e2").join(side(1), ["problem", "e1"]).join(side(2), ["problem", "e2"]).join(scalars, "problem")
+    steps = placed.join(others, PLAN_KEY).where("e1 <> e2").join(side(1, "T", "b", "kmax"), ["problem", "e1"]).join(side(2), ["problem", "e2"])
     return steps.withColumnRenamed("Task_ID", "task").withColumn("dw", F.col("w2") - F.col("w1")).drop("w1", "w2")
 
 
@@ -93,7 +88,7 @@ def improving_changes(plan: DataFrame, weights: DataFrame, employees: DataFrame)
 
     A change sends ``t1`` from ``e1`` to ``e2`` and, in a swap, ``t2`` the other way.
     """
-    steps = transfers(plan, weights, workloads(plan, weights, employees))
+    steps = stored(transfers(plan, weights, stored(workloads(plan, weights, employees), "workloads")), "transfers")
     load1, load2, p = F.col("L1") + F.col("m1"), F.col("L2") + F.col("m2"), F.col("p")
 
     def priced(rows: DataFrame, linear: Column, shifted: Column, second: Column) -> DataFrame:
@@ -118,16 +113,16 @@ def improve(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFr
         sent = F.array(
             F.struct(F.col("change.t1").alias("Task_ID"), F.col("change.e2").alias("to")), F.struct(F.col("change.t2").alias("Task_ID"), F.col("change.e1").alias("to"))
         )
-        updates = _save(chosen.select("problem", F.inline(sent)).where("Task_ID is not null"))
+        updates = stored(chosen.select("problem", F.inline(sent)).where("Task_ID is not null"), "plan-changes")
         if updates.isEmpty():
             return plan
-        plan = _save(plan.join(updates, PLAN_KEY, "left").select(*PLAN_KEY, F.coalesce("to", "Employee_ID").alias("Employee_ID")))
+        plan = stored(plan.join(updates, PLAN_KEY, "left").select(*PLAN_KEY, F.coalesce("to", "Employee_ID").alias("Employee_ID")), "plan")
 
 
 def place_open_tasks(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
     """Add open tasks to the plan, shortest first, until no employee has or can be given room for another one."""
     while True:
-        state = workloads(plan, weights, employees)
+        state = stored(workloads(plan, weights, employees), "workloads")
         waiting = weights.join(plan, PLAN_KEY, "left_anti").join(state, EMPLOYEE_KEY)
         load, p = F.col("L") + F.col("m"), F.col("p")
         cost = F.col("w") + _imbalance(load + p) - _imbalance(load)
@@ -137,12 +132,12 @@ def place_open_tasks(plan: DataFrame, weights: DataFrame, employees: DataFrame)
         queued = roomy.groupBy(*PLAN_KEY).agg(choice).select(*PLAN_KEY, "choice.*").select(
             "*", F.sum("p").over(queue.rowsBetween(Window.unboundedPreceding, 0)).alias("minutes"), F.row_number().over(queue).alias("place")
         )
-        accepted = _save(queued.where(_within(F.col("m") + F.col("minutes"), F.col("cap"), F.col("k") + F.col("place"), F.col("kmax"))).select(*PAIR_KEY))
+        accepted = stored(queued.where(_within(F.col("m") + F.col("minutes"), F.col("cap"), F.col("k") + F.col("place"), F.col("kmax"))).select(*PAIR_KEY), "placements")
         if accepted.isEmpty():
-            accepted = _save(make_room(plan, weights, state, waiting))
+            accepted = stored(make_room(plan, weights, state, waiting), "placements")
             if accepted.isEmpty():
                 return plan
-        plan = _save(plan.join(accepted, PLAN_KEY, "left_anti").unionByName(accepted))
+        plan = stored(plan.join(accepted, PLAN_KEY, "left_anti").unionByName(accepted), "plan")
 
 
 def make_room(plan: DataFrame, weights: DataFrame, state: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -163,8 +158,8 @@ def solve_instances(weights: DataFrame, limits: DataFrame, scalars: DataFrame, s
     task exceeds every allowed employee's capacity, which proves that no full plan exists,
     'Incomplete' when tasks are left over without such proof, else 'Feasible'.
     """
-    weights, employees = _save(weights), _save(limits.join(scalars, "problem"))
-    plan = _save(weights.select(*PAIR_KEY).limit(0) if start is None else start.select(*PAIR_KEY))
+    weights, employees = stored(weights, "pair-weights"), stored(limits.join(scalars, "problem"), "employees")
+    plan = stored(weights.select(*PAIR_KEY).limit(0) if start is None else start.select(*PAIR_KEY), "plan")
     plan = improve(place_open_tasks(plan, weights, employees), weights, employees)
     while True:
         # A local optimum may have made room for a task that was left over.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from workpulse.functions.stats import clip01
 from workpulse.schema import EMPLOYEE_SUMMARY_COLUMNS, UNKNOWN
+from workpulse.sources.sinks import stored
 
 # Weights of the assignment objective and the risk adjustment.
 RISK_WEIGHT = 0.60
@@ -97,7 +98,7 @@ def recent_tasks(eng: DataFrame, max_tasks: int = 25) -> DataFrame:
     order = [F.desc_nulls_last("Task_Start_Time"), F.desc("Task_ID")]
     latest = latest_task_versions(eng)
     # Conflicting versions sort first, so one small result shows both them and the selection.
-    chosen = latest.orderBy(F.desc("conflicting"), *order).limit(max_tasks).checkpoint()
+    chosen = stored(latest.orderBy(F.desc("conflicting"), *order).limit(max_tasks), "chosen")
     if not chosen.where("conflicting").isEmpty():
         names = sorted(r["Task_ID"] for r in latest.where("conflicting").select("Task_ID").collect())
         raise ValueError("Task_IDs with conflicting latest versions: " + ", ".join(names))

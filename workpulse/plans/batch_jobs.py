@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workpulse.operators import assignment, evaluation, explore, planning
 from workpulse.plans import dataset, planning_jobs
 from workpulse.plans.dataset import output_root
-from workpulse.plans.model_jobs import load_model_bundle, train_delay_models_to
+from workpulse.plans.model_jobs import current_model, load_model_bundle, train_delay_models_to
 from workpulse.operators.models import model_scorer
 from workpulse.sources.sinks import write_table
 
@@ -95,8 +95,7 @@ def optimize_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     has room for keep their row, without a new employee, and are named in a warning.
     """
     out_dir = output_root(spark, data_dir)
-    train_delay_models_to(spark, data_dir, out_dir)
-    model, _ = load_model_bundle(spark, f"{out_dir}/best_model")
+    model, _ = load_model_bundle(spark, current_model(spark, data_dir))
     inst = planning_jobs.build_instance(dataset.engineered_history(spark, data_dir), scorer=model_scorer(model))
     plan, status = optimize(inst)
     left = sorted(r["Task_ID"] for r in plan.where("Employee_ID is null").select("Task_ID").collect())

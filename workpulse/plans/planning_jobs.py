@@ -1,7 +1,7 @@
 """The what-if reassignment of the most recent tasks, and the reports built on it.
 
 The instance (tasks, candidates, pairs, capacity, targets) is assembled
-once per call and its small tables are checkpointed to the session's
+once per call and its small tables are written to the session's
 checkpoint folder, so every report and the search reuse them without
 recomputing the history.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from workpulse.operators import assignment, evaluation, planning
 from workpulse.plans.dataset import engineered_history, output_root
-from workpulse.sources.sinks import write_table
+from workpulse.sources.sinks import stored, write_table
 from workpulse.schema import EMPLOYEE_SUMMARY_COLUMNS, ENGINEERED_COLUMNS
 
 PAIR_COLUMNS = [
@@ -61,12 +61,12 @@ def build_instance(
 ) -> Instance:
     """Select recent tasks and candidates from the history and price every allowed pair."""
     summary = planning.employee_summary(eng)
-    tasks = planning.with_problem(planning.recent_tasks(eng, max_tasks)).checkpoint(eager=True)
-    candidates = planning.with_problem(planning.candidate_employees(summary, tasks, max_employees)).checkpoint(eager=True)
-    pairs = planning.assignment_pairs(tasks, candidates, scorer, enforce_department).checkpoint(eager=True)
+    tasks = stored(planning.with_problem(planning.recent_tasks(eng, max_tasks)), "tasks")
+    candidates = stored(planning.with_problem(planning.candidate_employees(summary, tasks, max_employees)), "candidates")
+    pairs = stored(planning.assignment_pairs(tasks, candidates, scorer, enforce_department), "pairs")
     enforced = bool(pairs.where(F.col("Department_Enforced")).limit(1).count())
-    capacity = planning.planning_capacity(tasks, candidates).checkpoint(eager=True)
-    targets = planning.planning_targets(tasks, candidates, pairs, task_limit).checkpoint(eager=True)
+    capacity = stored(planning.planning_capacity(tasks, candidates), "capacity")
+    targets = stored(planning.planning_targets(tasks, candidates, pairs, task_limit), "targets")
     return Instance(tasks, candidates, pairs, capacity, targets, enforced)
 
 
@@ -208,7 +208,7 @@ def improve_plan_locally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solve(inst: Instance) -> DataFrame:
     """A locally optimal plan with its ``objective`` and ``status``, started from the better known plan if one is feasible."""
-    return assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst)).checkpoint(eager=True)
+    return stored(assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst)), "solution")
 
 
 def assignment_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from workpulse.session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write a table, replacing what an earlier run wrote at ``path``.
@@ -15,3 +17,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
         writer = writer.option("header", True)
     writer.format(fmt).save(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared scratch folder and read it back.
+
+    Later steps start from files that outlive any executor, and joins see the table's true size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
