@@ -35,9 +35,10 @@ def texts_of(corpus):
     return {r.doc_id: r.text or "" for r in corpus.collect()}
 
 
-def test_near_duplicate_groups_match_all_pairs(corpus):
+def groups_by_all_pairs(texts):
+    """Shingle set and smallest linked id of every text, by comparing all pairs."""
     sets = {}
-    for doc_id, text in texts_of(corpus).items():
+    for doc_id, text in texts.items():
         words = text.lower().split()
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
@@ -50,11 +51,35 @@ def test_near_duplicate_groups_match_all_pairs(corpus):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
+    return {i: (len(s), find(i)) for i, s in sets.items()}
+
+
+def test_near_duplicate_groups_match_all_pairs(corpus):
+    expected = groups_by_all_pairs(texts_of(corpus))
     groups = near_duplicates.near_duplicate_groups(corpus).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups} == {i: (len(s), find(i)) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups} == expected
     kept = near_duplicates.drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert {r.doc_id for r in kept.collect()} == {find(i) for i in sets}
+    assert {r.doc_id for r in kept.collect()} == {root for _, root in expected.values()}
+
+
+@pytest.fixture(scope="module")
+def boilerplate(spark):
+    """Made-up forms with eight own words each, about 83 % alike; each of the last twenty shares two of them with another."""
+    base = [f"w{i}" for i in range(860)]
+    edits = [{95 * j + 5 * ((i % 19 * (j + 1) + i // 19) % 19) + 4: f"e{i}x{j}" for j in range(8)} for i in range(80)]
+    for i in range(60, 80):
+        edits[i] = dict(sorted(edits[i - 60].items())[:2] + sorted(edits[i].items())[2:])
+    texts = [" ".join(changed.get(at, word) for at, word in enumerate(base)) for changed in edits]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+
+
+def test_links_across_blocks_of_boilerplate_are_found(boilerplate, monkeypatch):
+    expected = groups_by_all_pairs(texts_of(boilerplate))
+    assert len({root for _, root in expected.values()}) == 60
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    groups = near_duplicates.near_duplicate_groups(boilerplate).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups} == expected
 
 
 def test_blocks_of_a_crowded_bucket_are_connected(corpus, monkeypatch):

@@ -9,8 +9,10 @@
    of the most similar pairs are proposed, so every possible split of the block has its best
    pairs tested, but never all pairs of a group. Blocks of one bucket share hubs: the most
    central set of every block.
-4. Proposed pairs are confirmed on their full shingle sets, and connected components of the
-   confirmed links are the groups.
+4. Proposed pairs are confirmed on their full shingle sets and linked sets form components.
+5. Sets of a bucket in several blocks that are not all in one component are compared exactly:
+   two similar sets share one of their rarest shingles, so only such pairs of different
+   components are left to confirm. The components of all links are the groups.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SKETCH_BITS = 512
 LEAST_ESTIMATE = 0.7
 BLOCK_SETS = 256
 FORESTS = 3
+COUNT_SLOTS = 2**20
 
 _random = np.random.default_rng(20_240_607)
 _ODD = np.uint64(1)
@@ -184,8 +187,12 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of similar sets, for classes with ``id``, ``bands`` and ``sketch``."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a`` < ``b`` of similar sets, for classes with ``id``, ``bands`` and ``sketch``.
+
+    The second frame lists the sets, by ``bucket`` and ``id``, of which not all similar pairs
+    were weighed against each other.
+    """
     members = classes.select("id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
     blocks = F.ceil(F.col("sets") / BLOCK_SETS)
@@ -207,15 +214,20 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     def pairs(blocks: pd.Series) -> pd.Series:
         return pd.Series([propose_pairs(list(records)) for records in blocks])
 
+    @pandas_udf("array<long>")
+    def members_of(blocks: pd.Series) -> pd.Series:
+        return pd.Series([unpack(list(records))[0] for records in blocks])
+
     hubs = grouped.where("blocks > 1").select("bucket", central("records").alias("hub")).groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
     single = grouped.where("blocks = 1").select("records")
     shared = grouped.where("blocks > 1").join(hubs, "bucket").select(F.concat("records", "hubs").alias("records"))
     proposed = single.unionByName(shared).select(F.explode(pairs("records")).alias("pair"))
-    return proposed.select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct()
+    unfinished = grouped.where("blocks > 1").select("bucket", F.explode(members_of("records")).alias("id"))
+    return proposed.select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct(), unfinished
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` hundredths of their union."""
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and full ``shingles`` of the documents in ``ids``."""
 
     @pandas_udf("array<long>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -223,9 +235,13 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int = LINK_
         for texts in batches:
             yield pd.Series([hasher.shingles(t).view(np.int64) for t in texts])
 
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
-    texts = documents.where("text is not null").select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = saved(texts.select("doc_id", shingles("text").alias("shingles")), "paired-sets")
+    texts = documents.where("text is not null").select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return saved(texts.select("doc_id", shingles("text").alias("shingles")), "full-sets")
+
+
+def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """The pairs whose full shingle sets share at least ``percent`` hundredths of their union."""
+    sets = shingle_sets(documents, saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids"))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
@@ -255,6 +271,48 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def undecided_sets(unfinished: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of the unfinished sets whose bucket holds several components."""
+    placed = unfinished.join(components, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component"))
+    placed = saved(placed, "unfinished-sets")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return saved(placed.join(mixed, "bucket", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct(), "undecided-sets")
+
+
+def pairs_by_rare_shingles(undecided: DataFrame, documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different components that can reach ``percent``, and few others.
+
+    With the shingles of all sets in one common order, the first shingle that two sets share
+    leaves each of them enough later ones for the required overlap. It therefore stands among
+    the first few of both. Any order gives all pairs; rare shingles first gives few others.
+    """
+    sets = shingle_sets(documents, undecided)
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).alias("slot")).count().toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+
+    @pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        found = []
+        for shingles in sets:
+            order = np.lexsort((shingles, counts[shingles & (COUNT_SLOTS - 1)]))
+            found.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]])
+        return pd.Series(found)
+
+    listed = sets.select("doc_id", F.size("shingles").alias("size"), F.posexplode(rarest("shingles")).alias("place", "shingle"))
+    # What follows a shingle in its set, itself included, bounds the overlap.
+    listed = listed.join(undecided, "doc_id").select("shingle", "doc_id", "component", "size", (F.col("size") - F.col("place")).alias("left"))
+    listed = saved(listed, "rare-shingles")
+    # Sets of a shingle's largest component need no comparison with one another.
+    parts = listed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+    largest = parts.groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    shared = saved(listed.join(largest, "shingle").withColumn("inner", F.col("component") == F.col("largest.component")).drop("largest", "parts"), "shared-shingles")
+    x, y = shared.where("not inner").alias("x"), shared.alias("y")
+    reachable = F.expr(f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.size + y.size)")
+    met = x.join(y, F.expr("x.shingle = y.shingle and x.component <> y.component and (y.inner or x.doc_id < y.doc_id)") & reachable)
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -265,8 +323,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     marked = saved(fingerprints(documents), "fingerprints")
     smallest = F.min(F.struct("doc_id", "bands", "sketch")).alias("least")
     classes = saved(marked.where("set_key is not null").groupBy("set_key").agg(smallest).select("set_key", F.col("least.doc_id").alias("id"), "least.bands", "least.sketch"), "shingle-sets")
-    pairs = saved(candidate_pairs(classes), "candidate-pairs")
+    proposed, unfinished = candidate_pairs(classes)
+    pairs = saved(proposed, "candidate-pairs")
     components = connected_components(confirmed_links(pairs, documents, percent))
+    undecided = undecided_sets(unfinished, components)
+    if not undecided.isEmpty():
+        untested = saved(pairs_by_rare_shingles(undecided, documents, percent).join(pairs, ["a", "b"], "left_anti"), "rare-pairs")
+        found = confirmed_links(untested, documents, percent)
+        components = connected_components(components.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(found))
     named = classes.join(components, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     return marked.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
