@@ -74,10 +74,11 @@ def boilerplate(spark):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
 
 
-def test_links_across_blocks_of_boilerplate_are_found(boilerplate, monkeypatch):
+@pytest.mark.parametrize("block_sets", [8, near_duplicates.BLOCK_SETS])
+def test_links_among_boilerplate_are_found(boilerplate, monkeypatch, block_sets):
     expected = groups_by_all_pairs(texts_of(boilerplate))
     assert len({root for _, root in expected.values()}) == 60
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
     groups = near_duplicates.near_duplicate_groups(boilerplate).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups} == expected
 

@@ -10,9 +10,10 @@
    pairs tested, but never all pairs of a group. Blocks of one bucket share hubs: the most
    central set of every block.
 4. Proposed pairs are confirmed on their full shingle sets and linked sets form components.
-5. Sets of a bucket in several blocks that are not all in one component are compared exactly:
-   two similar sets share one of their rarest shingles, so only such pairs of different
-   components are left to confirm. The components of all links are the groups.
+5. Sets that are still in different components, though a sketch or a crowded bucket leaves
+   open whether they are similar, are compared exactly: two similar sets share one of their
+   rarest shingles, so only such pairs are left to confirm. The components of all links are
+   the groups.
 """
 
 from __future__ import annotations
@@ -132,15 +133,19 @@ def unpack(records: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return table[:, :8].copy().view(">i8").ravel().astype(np.int64), table[:, 8:].copy().view(np.uint64)
 
 
-def propose_pairs(records: list[bytes]) -> list[list[int]]:
-    """Pairs of the ``FORESTS`` disjoint maximum spanning forests of a block."""
+def propose_pairs(records: list[bytes]) -> tuple[list[list[int]], list[np.ndarray]]:
+    """Pairs of the ``FORESTS`` disjoint maximum spanning forests of a block, and what they leave out.
+
+    The second list has one array of ids for each tree of the first forest in which similar
+    pairs were not proposed: the sets of those pairs.
+    """
     ids, sketches = unpack(records)
     ids, first = np.unique(ids, return_index=True)
     similar = estimated_similarity(sketches[first], sketches[first])
     similar[similar < LEAST_ESTIMATE] = -np.inf
     np.fill_diagonal(similar, -np.inf)
-    pairs = []
-    for _ in range(FORESTS):
+    pairs, tree = [], np.arange(len(ids))
+    for forest in range(FORESTS):
         outside = np.ones(len(ids), bool)
         best, source = np.full(len(ids), -np.inf), np.zeros(len(ids), np.int64)
         used = []
@@ -149,6 +154,8 @@ def propose_pairs(records: list[bytes]) -> list[list[int]]:
             at = int(reach.argmax())
             if reach[at] > -np.inf:
                 used.append((int(source[at]), at))
+                if forest == 0:
+                    tree[at] = tree[source[at]]
             else:
                 at = int(outside.argmax())
             outside[at] = False
@@ -159,7 +166,8 @@ def propose_pairs(records: list[bytes]) -> list[list[int]]:
         for a, b in used:
             similar[a, b] = similar[b, a] = -np.inf
             pairs.append([int(min(ids[a], ids[b])), int(max(ids[a], ids[b]))])
-    return pairs
+    left_out = (similar > -np.inf).any(axis=1)
+    return pairs, [ids[left_out & (tree == root)] for root in np.unique(tree[left_out])]
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -190,8 +198,8 @@ def fingerprints(documents: DataFrame) -> DataFrame:
 def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a`` < ``b`` of similar sets, for classes with ``id``, ``bands`` and ``sketch``.
 
-    The second frame lists the sets, by ``bucket`` and ``id``, of which not all similar pairs
-    were weighed against each other.
+    The second frame lists, by ``family`` and ``id``, sets of which not all similar pairs are
+    in the first.
     """
     members = classes.select("id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -210,20 +218,22 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
             found.append(records[int(estimated_similarity(sketches, sketches).sum(axis=1).argmax())])
         return pd.Series(found)
 
-    @pandas_udf("array<array<long>>")
-    def pairs(blocks: pd.Series) -> pd.Series:
-        return pd.Series([propose_pairs(list(records)) for records in blocks])
+    @pandas_udf("pairs array<array<long>>, left_out array<array<long>>")
+    def weighed(blocks: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([propose_pairs(list(records)) for records in blocks], columns=["pairs", "left_out"])
 
     @pandas_udf("array<long>")
     def members_of(blocks: pd.Series) -> pd.Series:
         return pd.Series([unpack(list(records))[0] for records in blocks])
 
     hubs = grouped.where("blocks > 1").select("bucket", central("records").alias("hub")).groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
-    single = grouped.where("blocks = 1").select("records")
-    shared = grouped.where("blocks > 1").join(hubs, "bucket").select(F.concat("records", "hubs").alias("records"))
-    proposed = single.unionByName(shared).select(F.explode(pairs("records")).alias("pair"))
-    unfinished = grouped.where("blocks > 1").select("bucket", F.explode(members_of("records")).alias("id"))
-    return proposed.select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct(), unfinished
+    single = grouped.where("blocks = 1").select("bucket", "blocks", "records")
+    shared = grouped.where("blocks > 1").join(hubs, "bucket").select("bucket", "blocks", F.concat("records", "hubs").alias("records"))
+    proposed = saved(single.unionByName(shared).select("bucket", "blocks", weighed("records").alias("found")).select("bucket", "blocks", "found.*"), "weighed-blocks")
+    pairs = proposed.select(F.explode("pairs").alias("pair")).select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct()
+    within = proposed.where("blocks = 1").select("bucket", F.explode("left_out").alias("ids")).select(F.xxhash64("bucket", F.col("ids")[0]).alias("family"), F.explode("ids").alias("id"))
+    across = grouped.where("blocks > 1").select(F.col("bucket").alias("family"), F.explode(members_of("records")).alias("id"))
+    return pairs, within.unionByName(across)
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -239,9 +249,8 @@ def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return saved(texts.select("doc_id", shingles("text").alias("shingles")), "full-sets")
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` hundredths of their union."""
-    sets = shingle_sets(documents, saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids"))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
@@ -272,21 +281,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def undecided_sets(unfinished: DataFrame, components: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component`` of the unfinished sets whose bucket holds several components."""
-    placed = unfinished.join(components, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component"))
+    """``doc_id`` and ``component`` of the unfinished sets whose family holds several components."""
+    placed = unfinished.join(components, "id", "left").select("family", "id", F.coalesce("component_id", "id").alias("component"))
     placed = saved(placed, "unfinished-sets")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return saved(placed.join(mixed, "bucket", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct(), "undecided-sets")
+    mixed = placed.groupBy("family").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return saved(placed.join(mixed, "family", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct(), "undecided-sets")
 
 
-def pairs_by_rare_shingles(undecided: DataFrame, documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+def pairs_by_rare_shingles(undecided: DataFrame, sets: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """All pairs ``a`` < ``b`` of different components that can reach ``percent``, and few others.
 
     With the shingles of all sets in one common order, the first shingle that two sets share
     leaves each of them enough later ones for the required overlap. It therefore stands among
     the first few of both. Any order gives all pairs; rare shingles first gives few others.
     """
-    sets = shingle_sets(documents, undecided)
     counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).alias("slot")).count().toArrow()
     counts = np.zeros(COUNT_SLOTS, np.int64)
     counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
@@ -325,11 +333,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     classes = saved(marked.where("set_key is not null").groupBy("set_key").agg(smallest).select("set_key", F.col("least.doc_id").alias("id"), "least.bands", "least.sketch"), "shingle-sets")
     proposed, unfinished = candidate_pairs(classes)
     pairs = saved(proposed, "candidate-pairs")
-    components = connected_components(confirmed_links(pairs, documents, percent))
+    paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    components = connected_components(confirmed_links(pairs, shingle_sets(documents, paired), percent))
     undecided = undecided_sets(unfinished, components)
     if not undecided.isEmpty():
-        untested = saved(pairs_by_rare_shingles(undecided, documents, percent).join(pairs, ["a", "b"], "left_anti"), "rare-pairs")
-        found = confirmed_links(untested, documents, percent)
+        sets = shingle_sets(documents, undecided)
+        untested = saved(pairs_by_rare_shingles(undecided, sets, percent).join(pairs, ["a", "b"], "left_anti"), "rare-pairs")
+        found = confirmed_links(untested, sets, percent)
         components = connected_components(components.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(found))
     named = classes.join(components, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     return marked.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
