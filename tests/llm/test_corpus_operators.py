@@ -151,6 +151,15 @@ def test_mixing_reaches_target_shares(spark):
     assert again.exceptAll(mixed).count() == 0
 
 
+def test_mixing_lifts_a_tiny_source_to_its_share(spark):
+    rows = [(i, "word " * 20, "large" if i % 2000 else "tiny") for i in range(20_000)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixing.mix_sources(documents, mixing.source_rates(documents, weights={"large": 0.5, "tiny": 0.5}))
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert counts["tiny"] == pytest.approx(10_000, rel=0.05)
+    assert counts["large"] == pytest.approx(10_000, rel=0.05)
+
+
 def test_mixing_of_odd_rows(corpus):
     mixed = mixing.mix_sources(corpus.withColumn("copy", F.lit(9)), mixing.source_rates(corpus))
     assert mixed.columns == [*corpus.columns, "copy"] and mixed.count() > 0

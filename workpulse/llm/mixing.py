@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from workpulse.llm.tables import read_table, saved
 
-MOST_REPEATS = 4.0
 TEMPERATURE = 0.7
-POISSON_TERMS = 40
 
 
 def source_rates(
@@ -25,14 +23,13 @@ def source_rates(
     text: str = "text",
     epochs: float = 1.0,
     temperature: float = TEMPERATURE,
-    most_repeats: float = MOST_REPEATS,
 ) -> DataFrame:
     """Mean repetitions per source: columns ``source``, ``bytes``, ``weight``, ``rate``.
 
     ``weights`` gives target shares of the output bytes; sources that it lacks get 0. Without
     it, a source weighs its bytes to the power ``temperature``, which lifts small sources.
-    The output aims at ``epochs`` times the input bytes. No rate exceeds ``most_repeats``, as
-    further repeats of a small source teach a model little. A null source is a source.
+    The output aims at ``epochs`` times the input bytes. Rates have no upper bound, so a small
+    source reaches its weight by many repeats. A null source is a source.
     """
     sizes = documents.groupBy(F.col(source).alias("source")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("bytes"))
     if weights is None:
@@ -46,19 +43,24 @@ def source_rates(
     if not all_weight:
         return weighted.withColumn("rate", F.lit(0.0))
     share = F.col("weight") / all_weight
-    rate = F.least(share * (epochs * all_bytes) / F.col("bytes"), F.lit(most_repeats))
+    rate = share * (epochs * all_bytes) / F.col("bytes")
     return weighted.select("source", "bytes", share.alias("weight"), rate.alias("rate"))
 
 
 def poisson_steps(rate: Column) -> Column:
-    """Cumulative probabilities of 0, 1, 2, ... events at a mean of ``rate``."""
-    first = F.struct(F.exp(-rate).alias("p"), F.array(F.exp(-rate)).alias("steps"))
+    """Cumulative probabilities of 0, 1, 2, ... events at a mean of ``rate``.
+
+    What lies beyond the last step is less likely than the smallest step between two draws.
+    Probabilities are carried as logarithms, as that of 0 events vanishes at high rates.
+    """
+    terms = F.ceil(rate + 9 * F.sqrt(rate) + 20)
+    first = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("steps"))
 
     def extend(state: Column, k: Column) -> Column:
-        p = state["p"] * rate / k
-        return F.struct(p.alias("p"), F.array_append(state["steps"], F.element_at(state["steps"], -1) + p).alias("steps"))
+        log_p = state["log_p"] + F.when(rate > 0, F.log(rate / k)).otherwise(F.lit(float("-inf")))
+        return F.struct(log_p.alias("log_p"), F.array_append(state["steps"], F.element_at(state["steps"], -1) + F.exp(log_p)).alias("steps"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(POISSON_TERMS)), first, extend, lambda s: s["steps"])
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), terms), first, extend, lambda s: s["steps"])
 
 
 def unit_hash(*columns: str | Column) -> Column:
