@@ -38,7 +38,7 @@ LEAST_COUNT = 30
 SCORE_UNIT = 2_000_000
 COVERED_PERCENT = 80
 MOST_PHRASES = 2_000
-BITMAP_BITS = 2**27
+BITMAP_BITS = 2**25
 TRIE_PHRASES = 1_000_000
 PLACES_TRIED = 64
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
@@ -207,7 +207,7 @@ def build_trie(phrases: list[np.ndarray]) -> Trie:
         node[on] = slots.base[above] + code
         last = on & (table[:, level + 1] == 0) if level + 1 < LONGEST else on
         ends.append((node[last], number[last]))
-    phrase = np.full(len(slots.parent), -1, np.int64)
+    phrase = np.full(len(slots.parent), -1, np.int32)
     for nodes, numbers in ends:
         phrase[nodes] = numbers
     return Trie(alphabet, codes, slots.base, slots.parent, phrase)
@@ -218,7 +218,7 @@ class Slots:
 
     def __init__(self, width: int) -> None:
         self.width, self.used = width, width
-        self.base, self.parent = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.base, self.parent = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.reserve(2 * width)
         self.parent[0] = -2
 
@@ -226,8 +226,8 @@ class Slots:
         """Keep room for any code behind the last slot in use."""
         if size > len(self.parent):
             more = size + size // 2 - len(self.parent)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-            self.parent = np.concatenate([self.parent, np.full(more, -1, np.int64)])
+            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+            self.parent = np.concatenate([self.parent, np.full(more, -1, np.int32)])
 
     def place(self, owners: np.ndarray, children: np.ndarray) -> None:
         """Give the children of each owner free slots; those of one owner stand together.

@@ -17,8 +17,10 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ LEAF_SAMPLE = 50
 BRANCHES = 8
 LLOYD_ROUNDS = 12
 CALIBRATION_QUERIES = 200
-LEAST_RECALL = 0.97
+LEAST_RECALL = 0.95
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
 
@@ -130,8 +132,12 @@ def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= keep).groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
 
 
-def file_vectors(entries: DataFrame, tree: Tree) -> DataFrame:
-    """Add the ``leaf`` of every vector and its ``block``, one of as many as the leaf needs."""
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+
+
+def file_vectors(rows: DataFrame, tree: Tree) -> DataFrame:
+    """Add the ``leaf`` of every vector."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,72 +145,89 @@ def file_vectors(entries: DataFrame, tree: Tree) -> DataFrame:
                 leaf = tree.leaf_of(unit_rows(_matrix(batch["vector"])))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf, pa.int32())], [*batch.schema.names, "leaf"])
 
-    filed = saved(entries.mapInArrow(place, f"{_ddl(entries)}, leaf int"), "filed-vectors")
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    # One row per leaf of the tree, whose size the sample bounds.
-    return filed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("vector"), "blocks")).drop("blocks")
+    return saved(rows.mapInArrow(place, f"{_ddl(rows)}, leaf int"), "filed-vectors")
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+def blocks_of_leaves(filed: DataFrame, size: int) -> pd.DataFrame:
+    """For each leaf its ``first`` block and how many ``blocks`` it has.
+
+    Neighbouring leaves share a block of about ``size`` rows; a larger leaf has several of its own.
+    """
+    leaves = filed.groupBy("leaf").count().toPandas().sort_values("leaf", ignore_index=True)
+    leaves["blocks"] = -(-leaves["count"] // size)
+    crowded = leaves["blocks"] > 1
+    leaves["first"] = leaves["count"].where(~crowded, 0).cumsum() // size + leaves["blocks"].where(crowded, 0).cumsum().shift(fill_value=0) + crowded.cumsum()
+    return leaves
 
 
-def visits(probes: DataFrame, tree: Tree, leaves: int) -> DataFrame:
-    """Each probe once for each of its ``leaves`` most promising leaves; ``visit`` counts them from 0."""
+def in_blocks(filed: DataFrame, leaves: pd.DataFrame, *columns: str) -> DataFrame:
+    """The rows of each block gathered in one array ``rows``."""
+    # One row per leaf of the tree, whose size the sample bounds.
+    numbered = filed.join(F.broadcast(filed.sparkSession.createDataFrame(leaves[["leaf", "first", "blocks"]])), "leaf")
+    block = F.col("first") + F.pmod(F.xxhash64("vector"), "blocks")
+    return numbered.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*columns)).alias("rows"))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_rows(_matrix(batch["vector"])) if batch.num_rows else []
-            for row, unit in enumerate(units):
-                bins = [leaf for leaf, _ in zip(tree.best_bins(unit), range(leaves))]
-                copies = batch.take(pa.array(np.full(len(bins), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [*copies.columns, pa.array(bins, pa.int32()), pa.array(range(len(bins)), pa.int32())], [*copies.schema.names, "leaf", "visit"]
-                )
 
-    return probes.mapInArrow(route, f"{_ddl(probes)}, leaf int, visit int")
+def search(filed: DataFrame, probes: DataFrame, tree: Tree, visits: int, keep: int) -> DataFrame:
+    """The ``keep`` nearest ids of each probe in its ``visits`` most promising leaves: ``probe, leaf, vec_id, score``.
 
+    Probes of neighbouring leaves travel together to every block that one of them visits.
+    """
+    leaves = blocks_of_leaves(filed, BLOCK_VECTORS)
+    blocks_at = {leaf: range(first, first + count) for leaf, first, count in zip(leaves["leaf"], leaves["first"], leaves["blocks"])}
 
-def search_blocks(filed: DataFrame, visited: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` nearest ids of each probe within each block that it visits: ``probe, visit, vec_id, score``."""
-    blocks = filed.groupBy("leaf", "block").agg(F.collect_list(F.struct("vector", "ids")).alias("filed"))
-    group = F.pmod(F.xxhash64("probe"), F.lit(1) + F.floor(F.col("visitors") / BLOCK_QUERIES))
-    crowds = visited.groupBy("leaf").agg(F.count("*").alias("visitors"))
-    asked = visited.join(F.broadcast(crowds), "leaf").groupBy("leaf", group.alias("crowd")).agg(F.collect_list(F.struct("probe", "visit", "vector")).alias("asked"))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                asked = batch["rows"].slice(row, 1).flatten()
+                bins = [list(islice(tree.best_bins(unit), visits)) for unit in unit_rows(_matrix(asked.field("vector")))]
+                here = sorted({block for leaf in set().union(*bins) for block in blocks_at.get(leaf, ())})
+                questions = pa.StructArray.from_arrays([asked.field("probe"), asked.field("vector"), pa.array(bins, pa.list_(pa.int32()))], ["probe", "vector", "visits"])
+                for block in here:
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, len(questions)], questions)], ["block", "asked"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                here, questions = batch["filed"].slice(row, 1).flatten(), batch["asked"].slice(row, 1).flatten()
-                yield nearest_in_block(here, questions, keep)
+                yield nearest_in_block(batch["rows"].slice(row, 1).flatten(), batch["asked"].slice(row, 1).flatten(), keep)
 
-    return blocks.join(asked, "leaf").select("filed", "asked").mapInArrow(compare, "probe long, visit int, vec_id long, score double")
+    groups = in_blocks(probes, blocks_of_leaves(probes, BLOCK_QUERIES), "probe", "vector")
+    vector = probes.schema["vector"].dataType.simpleString()
+    asked = groups.select("rows").mapInArrow(route, f"block long, asked array<struct<probe: long, vector: {vector}, visits: array<int>>>")
+    both = in_blocks(filed, leaves, "leaf", "vector", "ids").join(asked, "block")
+    return both.select("rows", "asked").mapInArrow(compare, "probe long, leaf int, vec_id long, score double")
 
 
 def nearest_in_block(filed: pa.StructArray, asked: pa.StructArray, keep: int) -> pa.RecordBatch:
-    """Compare some probes with some vectors.
+    """Compare some probes with the vectors of the leaves that they visit.
 
-    One matrix product finds who can be among the nearest; their scores are then computed row by
-    row, so that equal vectors score equally whatever stands beside them.
+    Matrix products find who can be among the nearest; their scores are then computed row by row,
+    so that equal vectors score equally whatever stands beside them.
     """
-    vectors, ids = _matrix(filed.field("vector")), filed.field("ids")
-    starts, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
+    order = np.argsort(filed.field("leaf").to_numpy(), kind="stable")
+    filed = filed.take(pa.array(order))
+    vectors, ids, leaf = _matrix(filed.field("vector")), filed.field("ids"), filed.field("leaf").to_numpy()
+    first_id, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    questions = _matrix(asked.field("vector"))
-    rough = questions @ (vectors / norms[:, None]).T
-    probe, visit = asked.field("probe").to_numpy(), asked.field("visit").to_numpy()
+    questions, visits = _matrix(asked.field("vector")), asked.field("visits")
+    visitor = np.repeat(np.arange(len(questions)), np.diff(visits.offsets.to_numpy()))
+    visited = visits.flatten().to_numpy()
+    units, rough = vectors / norms[:, None], np.full((len(questions), len(vectors)), -np.inf)
+    for one in np.unique(leaf):
+        rows, (start, end) = visitor[visited == one], np.searchsorted(leaf, [one, one + 1])
+        rough[rows, start:end] = questions[rows] @ units[start:end].T
     found = []
     for i, question in enumerate(questions):
         norm = np.sqrt(question @ question)
         least = np.partition(rough[i], -keep)[-keep] if len(vectors) > keep else -np.inf
-        near = np.flatnonzero(rough[i] >= least - 1e-9 * norm)
+        near = np.flatnonzero((rough[i] >= least - 1e-9 * norm) & np.isfinite(rough[i]))
         score = np.einsum("ij,ij->i", vectors[near], np.broadcast_to(question, (len(near), len(question)))) / (norms[near] * norm)
-        copies = starts[near + 1] - starts[near]
-        score = np.repeat(score, copies)
-        id_ = np.concatenate([all_ids[starts[n] : starts[n + 1]] for n in near])
-        best = np.lexsort((id_, -score))[:keep]
-        found.append((np.full(len(best), probe[i]), np.full(len(best), visit[i], np.int32), id_[best], score[best]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["probe", "visit", "vec_id", "score"])
+        copies = first_id[near + 1] - first_id[near]
+        names = np.concatenate([all_ids[:0], *(all_ids[first_id[n] : first_id[n + 1]] for n in near)])
+        score, home = np.repeat(score, copies), np.repeat(leaf[near], copies)
+        best = np.lexsort((names, -score))[:keep]
+        found.append((np.full(len(best), asked.field("probe")[i].as_py()), home[best], names[best], score[best]))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["probe", "leaf", "vec_id", "score"])
 
 
 def best(found: DataFrame, key: str, keep: int) -> DataFrame:
@@ -216,17 +239,22 @@ def best(found: DataFrame, key: str, keep: int) -> DataFrame:
 def calibrated_visits(filed: DataFrame, probes: DataFrame, tree: Tree, neighbours: int, least_recall: float = LEAST_RECALL) -> int:
     """How many leaves a search must visit to find ``least_recall`` of the true neighbours.
 
-    At most ``CALIBRATION_QUERIES`` probes visit every leaf; each true neighbour then tells at
-    which visit it was found.
+    At most ``CALIBRATION_QUERIES`` probes are compared with all vectors. Visits then widen, leaf
+    by leaf, until they hold enough of the neighbours found.
     """
     leaves = int((tree.width == 0).sum())
     some = saved(probes.orderBy(F.xxhash64("probe"), "probe").limit(CALIBRATION_QUERIES), "calibration-queries")
-    true = best(search_blocks(filed, visits(some, tree, leaves), neighbours + 1).where("vec_id <> probe"), "probe", neighbours)
-    at = np.array([r["visit"] for r in true.select("visit").collect()], int)
-    width = 1
-    while width < leaves and (at < width).mean() < least_recall:
-        width += 1
-    return width
+    true = best(search(filed, some, tree, leaves, neighbours + 1).where("vec_id <> probe"), "probe", neighbours)
+    homes = true.select("probe", "leaf").toPandas().groupby("probe")["leaf"].apply(list)
+    questions = some.toArrow()
+    met_at = []
+    for probe, unit in zip(questions["probe"].to_pylist(), unit_rows(_matrix(questions["vector"].combine_chunks()))):
+        visit = {leaf: at for at, leaf in enumerate(tree.best_bins(unit))}
+        met_at += [visit[leaf] for leaf in homes.get(probe, [])]
+    visits = 1
+    while visits < leaves and (np.array(met_at) < visits).mean() < least_recall:
+        visits += 1
+    return visits
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = NEIGHBOURS, least_recall: float = LEAST_RECALL) -> DataFrame:
@@ -241,16 +269,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = NE
     asking = saved(rows.where("asks").select("vec_id", "vector", *twin).distinct(), "queries")
     # Queries with the same vector are answered together, by the name of the smallest id.
     groups = saved(asking.groupBy("twin1", "twin2").agg(F.min(F.struct("vec_id", "vector")).alias("one")).select("twin1", "twin2", "one.vector", F.col("one.vec_id").alias("probe")), "probes")
-    probes = groups.select("probe", "vector")
     # One id more than asked for, as a query may find itself.
     entries = saved(distinct_vectors(rows, neighbours + 1), "distinct-vectors")
     sample = entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(TREE_SAMPLE).toArrow()["vector"].combine_chunks()
-    if not len(sample) or probes.isEmpty():
+    if not len(sample) or groups.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tree = fit_tree(unit_rows(_matrix(sample)))
-    filed = file_vectors(entries, tree)
-    width = calibrated_visits(filed, probes, tree, neighbours, least_recall)
-    found = saved(best(search_blocks(filed, visits(probes, tree, width), neighbours + 1), "probe", neighbours + 1).drop("rank"), "neighbours")
+    filed, probes = file_vectors(entries, tree), file_vectors(groups.select("probe", "vector"), tree)
+    visits = calibrated_visits(filed, probes, tree, neighbours, least_recall)
+    found = saved(best(search(filed, probes, tree, visits, neighbours + 1), "probe", neighbours + 1).drop("rank"), "neighbours")
     asked = asking.select(F.col("vec_id").alias("query_id"), "twin1", "twin2").join(groups.select("twin1", "twin2", "probe"), ["twin1", "twin2"])
     answers = asked.join(found, "probe").where("vec_id <> query_id")
     return best(answers, "query_id", neighbours).select("query_id", "rank", "vec_id", "score")
