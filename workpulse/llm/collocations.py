@@ -232,19 +232,26 @@ class Slots:
     def place(self, owners: np.ndarray, children: np.ndarray) -> None:
         """Give the children of each owner free slots; those of one owner stand together.
 
-        Large families go first, between the children of others where they fit, else at the end.
-        Single children fill the gaps.
+        Large families go first, each where it fits between the children of others; single
+        children fill the gaps.
         """
         starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]][: len(owners)])
         sizes = np.diff(np.r_[starts, len(owners)])
-        first_free = self.width
+        free = self.width
         for group in sorted(np.flatnonzero(sizes > 1), key=lambda g: -sizes[g]):
             wanted = children[starts[group] : starts[group] + sizes[group]]
-            near = first_free + np.flatnonzero(self.parent[first_free : first_free + 8 * PLACES_TRIED] == -1)[:PLACES_TRIED]
-            first_free = near[0] if len(near) else first_free + 8 * PLACES_TRIED
-            shifts = near[near + self.width < len(self.parent)] - wanted.min()
-            fits = (self.parent[shifts[:, None] + wanted] == -1).all(axis=1)
-            self._take(owners[starts[group]], wanted, shifts[fits.argmax()] if fits.any() else self.used)
+            while True:
+                self.reserve(free + 8 * PLACES_TRIED + 2 * self.width)
+                near = free + np.flatnonzero(self.parent[free : free + 8 * PLACES_TRIED] == -1)[:PLACES_TRIED]
+                shifts = near - wanted.min()
+                fits = (self.parent[shifts[:, None] + wanted] == -1).all(axis=1)
+                if fits.any():
+                    break
+                # This stretch is crowded; its gaps are left to single children.
+                free += 8 * PLACES_TRIED
+            shift = shifts[fits.argmax()]
+            self.base[owners[starts[group]]], self.parent[shift + wanted] = shift, owners[starts[group]]
+            self.used = max(self.used, shift + wanted.max() + 1)
         single = starts[sizes == 1]
         self.reserve(self.used + len(single) + 2 * self.width)
         free = self.width + np.flatnonzero(self.parent[self.width :] == -1)[: len(single)]
@@ -253,11 +260,6 @@ class Slots:
         self.used = max(self.used, free.max(initial=0) + 1)
         self.reserve(self.used + self.width)
 
-    def _take(self, owner: int, wanted: np.ndarray, shift: int) -> None:
-        self.reserve(shift + 2 * self.width)
-        self.base[owner], self.parent[shift + wanted] = shift, owner
-        self.used = max(self.used, shift + wanted.max() + 1)
-
 
 def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
     """The exact number of occurrences ``f`` of every candidate."""
