@@ -41,13 +41,14 @@ MOST_PHRASES = 2_000
 BITMAP_BITS = 2**25
 TRIE_PHRASES = 1_000_000
 PLACES_TRIED = 64
+RUN_BYTES = 2**22
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 BREAK = "."
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def coded_words(documents: DataFrame) -> DataFrame:
-    """Texts as runs of word codes: per language and batch the distinct ``words``, their ``hashes`` and ``counts``, and all ``codes``.
+    """Texts as runs of word codes: per language and ``RUN_BYTES`` of text the distinct ``words``, their ``hashes`` and ``counts``, and all ``codes``.
 
     Pieces of text end with the word ``BREAK``, which no text has, since it is a piece's end itself.
     """
@@ -56,22 +57,29 @@ def coded_words(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 text = pc.ascii_lower(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                pieces = pc.replace_substring_regex(pc.binary_join_element_wise(text, BREAK, " "), BREAKS, f" {BREAK} ")
-                words = pc.split_pattern_regex(pieces, "[ \t]+").flatten().dictionary_encode()
-                # The same word has another hash in another language.
-                hashes = hash_array(words.dictionary.to_numpy(zero_copy_only=False)) + hash_array(np.array([lang], object)) * MIX
-                counts = np.bincount(words.indices.to_numpy(), minlength=len(hashes))
-                hashes[pc.is_in(words.dictionary, value_set=pa.array([BREAK, ""])).to_numpy(zero_copy_only=False)] = 0
-                one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), one(words.dictionary), one(pa.array(hashes.view(np.int64))), one(pa.array(counts)), one(words.indices)],
-                    ["lang", "words", "hashes", "counts", "codes"],
-                )
+                run = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)) // RUN_BYTES
+                cuts = np.r_[0, np.flatnonzero(np.diff(run)) + 1, len(text)]
+                yield from (coded_run(lang, text.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]))
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return saved(texts.mapInArrow(encode, "lang string, words array<string>, hashes array<long>, counts array<long>, codes array<int>"), "coded-words")
 
 
+def coded_run(lang: str, text: pa.StringArray) -> pa.RecordBatch:
+    """One row of ``coded_words``."""
+    pieces = pc.replace_substring_regex(pc.binary_join_element_wise(text, BREAK, " "), BREAKS, f" {BREAK} ")
+    words = pc.split_pattern_regex(pieces, "[ \t]+").flatten().dictionary_encode()
+    # The same word has another hash in another language.
+    hashes = hash_array(words.dictionary.to_numpy(zero_copy_only=False)) + hash_array(np.array([lang], object)) * MIX
+    counts = np.bincount(words.indices.to_numpy(), minlength=len(hashes))
+    hashes[pc.is_in(words.dictionary, value_set=pa.array([BREAK, ""])).to_numpy(zero_copy_only=False)] = 0
+    one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang]), one(words.dictionary), one(pa.array(hashes.view(np.int64))), one(pa.array(counts)), one(words.indices)],
+        ["lang", "words", "hashes", "counts", "codes"],
+    )
+
+
 def _hashed(batch: pa.RecordBatch, row: int) -> np.ndarray:
     """The hash of every word of a run in order; 0 at breaks."""
     hashes = batch["hashes"].slice(row, 1).flatten().to_numpy().view(np.uint64)
