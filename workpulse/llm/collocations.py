@@ -42,6 +42,7 @@ BITMAP_BITS = 2**25
 TRIE_PHRASES = 1_000_000
 PLACES_TRIED = 64
 RUN_BYTES = 2**22
+BUCKET_RANGES = 1024
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 BREAK = "."
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,8 +89,8 @@ def _hashed(batch: pa.RecordBatch, row: int) -> np.ndarray:
 
 def longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases of one more word: those at each position, followed by the next position's last word."""
-    mixed = (phrases[: len(words)] ^ (phrases[: len(words)] >> np.uint64(29))) * MIX + words
-    return mixed
+    before = phrases[: len(words)]
+    return (before ^ (before >> np.uint64(29))) * MIX + words
 
 
 def bucket_of(phrases: np.ndarray) -> np.ndarray:
@@ -127,18 +128,40 @@ def possible_phrases(words: np.ndarray, filters: list[np.ndarray]) -> Iterator[t
 
 
 def frequent_buckets(coded: DataFrame, filters: list[np.ndarray], lengths: range, least: int) -> np.ndarray:
-    """A bitmap of the buckets in which phrases of these lengths add up to the least count."""
+    """A bitmap of the buckets in which phrases of these lengths add up to the least count.
+
+    Each run sends its counts in ``BUCKET_RANGES`` slices of the buckets. A slice is summed in an
+    array of fixed size, however many phrases there are.
+    """
     shared = coded.sparkSession.sparkContext.broadcast(filters)
+    width = 2**32 // BUCKET_RANGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 found = [hashes for length, _, hashes in possible_phrases(_hashed(batch, row), shared.value) if length in lengths]
-                buckets, counts = np.unique(bucket_of(np.concatenate(found)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(counts)], ["bucket", "n"])
-
-    counted = coded.select("hashes", "codes").mapInArrow(count, "bucket long, n long")
-    return bitmap(counted.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+                buckets, counts = np.unique(bucket_of(np.concatenate(found)).astype(np.int64), return_counts=True)
+                cuts = pa.array(np.searchsorted(buckets, np.arange(BUCKET_RANGES + 1) * width), pa.int32())
+                slices = [pa.ListArray.from_arrays(cuts, pa.array(values, pa.int32())) for values in (buckets % width, counts)]
+                sent = pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKET_RANGES), pa.int32()), *slices], ["slice", "places", "counts"])
+                yield sent.filter(pa.array(np.diff(cuts.to_numpy()) > 0))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, np.zeros(width, np.int64)
+        reached = lambda: pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total >= least) + current * width)], ["bucket"])
+        for batch in batches:
+            for row, number in enumerate(batch["slice"].to_pylist()):
+                if number != current:
+                    if current is not None:
+                        yield reached()
+                    current = number
+                    total[:] = 0
+                total[batch["places"].slice(row, 1).flatten().to_numpy()] += batch["counts"].slice(row, 1).flatten().to_numpy()
+        if current is not None:
+            yield reached()
+
+    slices = coded.select("hashes", "codes").mapInArrow(count, "slice int, places array<int>, counts array<int>")
+    return bitmap(slices.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "bucket long"))
 
 
 def candidate_phrases(coded: DataFrame, filters: list[np.ndarray]) -> DataFrame:
