@@ -42,7 +42,8 @@ BITMAP_BITS = 2**25
 TRIE_PHRASES = 1_000_000
 PLACES_TRIED = 64
 RUN_BYTES = 2**22
-BUCKET_RANGES = 1024
+BUCKET_SLICE = 2**22
+TRIE_SLICE = 2**14
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 BREAK = "."
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -127,28 +128,28 @@ def possible_phrases(words: np.ndarray, filters: list[np.ndarray]) -> Iterator[t
         yield length, np.flatnonzero(alive), phrases[alive]
 
 
-def frequent_buckets(coded: DataFrame, filters: list[np.ndarray], lengths: range, least: int) -> np.ndarray:
-    """A bitmap of the buckets in which phrases of these lengths add up to the least count.
+def slices_of(keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    """Counts of sorted, distinct keys as one row per slice of ``width`` keys."""
+    number = keys // width
+    first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]][: len(keys)])
+    cuts = pa.array(np.r_[first, len(keys)], pa.int32())
+    columns = [pa.ListArray.from_arrays(cuts, pa.array(keys % width, pa.int32())), pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array(number[first], pa.int32()), *columns], ["slice", "places", "counts"])
 
-    Each run sends its counts in ``BUCKET_RANGES`` slices of the buckets. A slice is summed in an
-    array of fixed size, however many phrases there are.
-    """
-    shared = coded.sparkSession.sparkContext.broadcast(filters)
-    width = 2**32 // BUCKET_RANGES
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = [hashes for length, _, hashes in possible_phrases(_hashed(batch, row), shared.value) if length in lengths]
-                buckets, counts = np.unique(bucket_of(np.concatenate(found)).astype(np.int64), return_counts=True)
-                cuts = pa.array(np.searchsorted(buckets, np.arange(BUCKET_RANGES + 1) * width), pa.int32())
-                slices = [pa.ListArray.from_arrays(cuts, pa.array(values, pa.int32())) for values in (buckets % width, counts)]
-                sent = pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKET_RANGES), pa.int32()), *slices], ["slice", "places", "counts"])
-                yield sent.filter(pa.array(np.diff(cuts.to_numpy()) > 0))
+SLICES = "slice int, places array<int>, counts array<long>"
+
+
+def summed(slices: DataFrame, width: int, least: int = 1) -> DataFrame:
+    """``key, n`` of all keys whose counts add up to ``least``; a task holds one array of ``width`` sums, however many rows there are."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, np.zeros(width, np.int64)
-        reached = lambda: pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total >= least) + current * width)], ["bucket"])
+
+        def reached() -> pa.RecordBatch:
+            found = np.flatnonzero(total >= least)
+            return pa.RecordBatch.from_arrays([pa.array(found + current * width), pa.array(total[found])], ["key", "n"])
+
         for batch in batches:
             for row, number in enumerate(batch["slice"].to_pylist()):
                 if number != current:
@@ -160,8 +161,21 @@ def frequent_buckets(coded: DataFrame, filters: list[np.ndarray], lengths: range
         if current is not None:
             yield reached()
 
-    slices = coded.select("hashes", "codes").mapInArrow(count, "slice int, places array<int>, counts array<int>")
-    return bitmap(slices.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "bucket long"))
+    return slices.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "key long, n long")
+
+
+def frequent_buckets(coded: DataFrame, filters: list[np.ndarray], lengths: range, least: int) -> np.ndarray:
+    """A bitmap of the buckets in which phrases of these lengths add up to the least count."""
+    shared = coded.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = [hashes for length, _, hashes in possible_phrases(_hashed(batch, row), shared.value) if length in lengths]
+                yield slices_of(*np.unique(bucket_of(np.concatenate(found)).astype(np.int64), return_counts=True), BUCKET_SLICE)
+
+    slices = coded.select("hashes", "codes").mapInArrow(count, SLICES)
+    return bitmap(summed(slices, BUCKET_SLICE, least).select(F.col("key").alias("bucket")))
 
 
 def candidate_phrases(coded: DataFrame, filters: list[np.ndarray]) -> DataFrame:
@@ -304,25 +318,21 @@ def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
         words, ids, sizes = some["words"].combine_chunks(), some["phrase_id"].to_numpy(), pc.list_value_length(some["words"]).to_numpy()
         by_length = [words.filter(pa.array(sizes == n)).flatten().to_numpy().view(np.uint64).reshape(-1, n) for n in np.unique(sizes)]
         trie = build_trie(by_length)
-        ids = np.concatenate([ids[sizes == n] for n in np.unique(sizes)])
-        counted = coded.select("hashes", "codes").mapInArrow(_counter(coded.sparkSession, trie, ids), "phrase_id long, n long")
-        part = saved(counted.groupBy("phrase_id").agg(F.sum("n").alias("f")), "phrase-counts")
+        numbered = pa.table({"phrase_id": np.concatenate([ids[sizes == n] for n in np.unique(sizes)]), "key": np.arange(len(ids))})
+        counted = summed(coded.select("hashes", "codes").mapInArrow(_counter(coded.sparkSession, trie), SLICES), TRIE_SLICE)
+        part = saved(counted.join(coded.sparkSession.createDataFrame(numbered), "key").select("phrase_id", F.col("n").alias("f")), "phrase-counts")
         total = part if total is None else total.unionByName(part)
     return candidates.join(total, "phrase_id").select("words", "f")
 
 
-def _counter(spark: SparkSession, trie: Trie, ids: np.ndarray):
-    shared = spark.sparkContext.broadcast((trie.alphabet, trie.codes, trie.base, trie.parent, trie.phrase, ids))
+def _counter(spark: SparkSession, trie: Trie):
+    shared = spark.sparkContext.broadcast((trie.alphabet, trie.codes, trie.base, trie.parent, trie.phrase))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *arrays, names = shared.value
-        total = np.zeros(len(names), np.int64)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = Trie(*arrays).count(_hashed(batch, row))
-                total[: len(found)] += found
+        here = Trie(*shared.value)
+        total = sum(here.count(_hashed(batch, row)) for batch in batches for row in range(batch.num_rows))
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(names[seen]), pa.array(total[seen])], ["phrase_id", "n"])
+        yield slices_of(seen, np.atleast_1d(total)[seen], TRIE_SLICE)
 
     return count
 
