@@ -18,7 +18,7 @@ def _instance(spark):
             (0, "T4", "HR", 30.0, "B"),
             (0, "T5", "IT", 45.0, "C"),
         ],
-        "problem int, Task_ID string, Department string, Estimated_Time_Minutes double, Assigned_Employee_ID string",
+        "problem long, Task_ID string, Department string, Estimated_Time_Minutes double, Assigned_Employee_ID string",
     ).withColumns(
         {
             "Task_Type": F.lit("Review"),
@@ -30,7 +30,7 @@ def _instance(spark):
     )
     candidates = spark.createDataFrame(
         [(0, "A", "IT", 0.8, 400.0, 1.5, 5.0), (0, "B", "HR", 0.5, 200.0, 2.0, 5.0), (0, "C", "IT", 0.2, 250.0, 1.0, 5.0)],
-        "problem int, Assigned_Employee_ID string, Primary_Department string, Employee_Delay_Rate double, "
+        "problem long, Assigned_Employee_ID string, Primary_Department string, Employee_Delay_Rate double, "
         "Current_Load_Minutes double, Average_Cost_Per_Minute double, Average_Workload double",
     )
     pairs = planning.assignment_pairs(tasks, candidates, lambda p: p.withColumn("Base_Predicted_Delay_Risk", F.lit(0.4)))
@@ -77,8 +77,9 @@ def test_lower_bound_is_below_the_optimum(spark):
     assert feasible == 126
     assert best_obj == pytest.approx(1.891638, abs=1e-6)
     assert best_plan == ("C", "B", "B", "B", "C")
-    bound = assignment.lower_bound(assignment.pair_weights(pairs, targets), assignment.employee_limits(candidates, capacity), assignment.instance_scalars(targets))
-    assert bound.first()["lower_bound"] <= best_obj + 1e-9
+    solved = assignment.solve_instances(assignment.pair_weights(pairs, targets), assignment.employee_limits(candidates, capacity), assignment.instance_scalars(targets)).first()
+    assert solved["objective"] == pytest.approx(best_obj, abs=1e-9)
+    assert best_obj - 0.1 < solved["lower_bound"] <= best_obj + 1e-9
 
 
 def test_original_plan_is_audited(spark):
@@ -97,9 +98,9 @@ class Problem:
         self.target, self.scale, self.limit = target, scale, limit
 
     def solve(self, spark):
-        w = spark.createDataFrame([(0, t, e, v, self.minutes[t]) for (t, e), v in self.weights.items()], "problem int, Task_ID string, Employee_ID string, w double, p double")
-        limits = spark.createDataFrame([(0, e, *v) for e, v in self.employees.items()], "problem int, Employee_ID string, L double, cap double")
-        scalars = spark.createDataFrame([(0, self.target, self.scale, self.limit)], "problem int, T double, b double, kmax int")
+        w = spark.createDataFrame([(0, t, e, v, self.minutes[t]) for (t, e), v in self.weights.items()], "problem long, Task_ID string, Employee_ID string, w double, p double")
+        limits = spark.createDataFrame([(0, e, *v) for e, v in self.employees.items()], "problem long, Employee_ID string, L double, cap double")
+        scalars = spark.createDataFrame([(0, self.target, self.scale, self.limit)], "problem long, T double, b double, kmax int")
         rows = assignment.solve_instances(w, limits, scalars).collect()
         assert len({(r["objective"], r["status"]) for r in rows}) == 1
         return {r["Task_ID"]: r["Employee_ID"] for r in rows}, rows[0]["objective"], rows[0]["status"]
@@ -133,7 +134,7 @@ def test_search_ends_in_a_local_optimum(spark, seed):
         target=250.0, scale=0.002, limit=4,
     )
     plan, objective, status = problem.solve(spark)
-    assert set(plan) == set(tasks) and all(plan.values()) and status == "Feasible"
+    assert set(plan) == set(tasks) and all(plan.values()) and status != "Infeasible"
     assert objective == pytest.approx(problem.objective(plan))
     better = [n for n in problem.neighbours(plan) if (value := problem.objective(n)) is not None and value < objective - 1e-9]
     assert not better
@@ -149,16 +150,61 @@ def test_another_task_moves_away_to_make_room(spark):
     # "any" is short and prefers A, the only employee who may take "picky".
     weights = {("any", "A"): 0.1, ("any", "B"): 0.9, ("picky", "A"): 0.5}
     plan, _, status = Problem(weights, {"any": 50.0, "picky": 60.0}, {"A": (0.0, 70.0), "B": (0.0, 70.0)}, 50.0, 0.0, 4).solve(spark)
-    assert plan == {"any": "B", "picky": "A"} and status == "Feasible"
+    assert plan == {"any": "B", "picky": "A"} and status != "Infeasible"
 
 
 def test_tasks_beyond_the_total_room_are_left_over(spark):
     weights = {(t, "A"): 0.5 for t in ("T1", "T2", "T3")}
     plan, _, status = Problem(weights, {"T1": 60.0, "T2": 30.0, "T3": 40.0}, {"A": (0.0, 80.0)}, 50.0, 0.01, 4).solve(spark)
-    assert plan == {"T1": None, "T2": "A", "T3": "A"} and status == "Incomplete"
+    assert plan == {"T1": None, "T2": "A", "T3": "A"} and status == "Infeasible"
 
 
 def test_missing_minutes_still_get_a_weight(spark):
-    pairs = spark.createDataFrame([(0, "T", "A", None, None, None)], "problem int, Task_ID string, Assigned_Employee_ID string, Adjusted_Predicted_Delay_Risk double, Estimated_Assignment_Cost double, Estimated_Time_Minutes double")
-    targets = spark.createDataFrame([(0, 10.0)], "problem int, max_pair_cost double")
+    pairs = spark.createDataFrame([(0, "T", "A", None, None, None)], "problem long, Task_ID string, Assigned_Employee_ID string, Adjusted_Predicted_Delay_Risk double, Estimated_Assignment_Cost double, Estimated_Time_Minutes double")
+    targets = spark.createDataFrame([(0, 10.0)], "problem long, max_pair_cost double")
     assert assignment.pair_weights(pairs, targets).first()[-2:] == (0.0, 0.0)
+
+
+def _most_placed(problem, tasks, employees):
+    """How many tasks the best of all plans places."""
+    plans = (dict(zip(tasks, choice)) for choice in itertools.product([None, *employees], repeat=len(tasks)))
+    return max(sum(e is not None for e in plan.values()) for plan in plans if problem.objective(plan) is not None)
+
+
+def test_tasks_that_fill_the_room_exactly_are_all_placed(spark):
+    minutes = {f"T{i}": m for i, m in enumerate([4.0, 6.0, 7.0, 7.0, 8.0, 8.0])}
+    plan, _, _ = Problem({(t, e): 0.5 for t in minutes for e in "AB"}, minutes, {"A": (0.0, 20.0), "B": (0.0, 20.0)}, 20.0, 0.01, 4).solve(spark)
+    assert all(plan.values())
+
+
+def test_as_many_tasks_are_placed_as_brute_force_places(spark):
+    rng = random.Random(11)
+    problems = []
+    for _ in range(12):
+        tasks, employees = [f"T{i}" for i in range(6)], "ABC"
+        minutes = {t: float(rng.randint(2, 12)) for t in tasks}
+        room = sum(minutes.values()) / 3 + rng.choice([-1.0, 0.0, 1.0])
+        weights = {(t, e): rng.random() for t in tasks for e in employees if e == "A" or rng.random() < 0.8}
+        problems.append(Problem(weights, minutes, {e: (0.0, room) for e in employees}, room, 0.01, 3))
+    rows = [(i, t, e, w, p.minutes[t]) for i, p in enumerate(problems) for (t, e), w in p.weights.items()]
+    weights = spark.createDataFrame(rows, "problem long, Task_ID string, Employee_ID string, w double, p double")
+    limits = spark.createDataFrame([(i, e, *v) for i, p in enumerate(problems) for e, v in p.employees.items()], "problem long, Employee_ID string, L double, cap double")
+    scalars = spark.createDataFrame([(i, p.target, p.scale, p.limit) for i, p in enumerate(problems)], "problem long, T double, b double, kmax int")
+    solved = assignment.solve_instances(weights, limits, scalars).collect()
+    for i, problem in enumerate(problems):
+        plan = {r["Task_ID"]: r["Employee_ID"] for r in solved if r["problem"] == i}
+        objective, bound = next((r["objective"], r["lower_bound"]) for r in solved if r["problem"] == i)
+        assert problem.objective(plan) == pytest.approx(objective) and bound <= objective
+        assert sum(e is not None for e in plan.values()) == _most_placed(problem, list(plan), "ABC")
+
+
+def test_large_instances_are_divided_and_leave_nothing_over(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "NEIGHBOURHOOD_EMPLOYEES", 12)
+    rng = random.Random(3)
+    tasks, employees = [f"T{i}" for i in range(60)], [f"E{i}" for i in range(20)]
+    minutes = {t: float(rng.randint(5, 60)) for t in tasks}
+    room = 1.3 * sum(minutes.values()) / len(employees)
+    problem = Problem({(t, e): rng.random() for t in tasks for e in employees}, minutes, {e: (float(rng.randint(0, 300)), room) for e in employees}, 250.0, 0.002, 4)
+    plan, objective, _ = problem.solve(spark)
+    assert all(plan.values()) and objective == pytest.approx(problem.objective(plan))
+    assert all(value is None or value > objective - 1e-9 for value in map(problem.objective, problem.neighbours(plan)))

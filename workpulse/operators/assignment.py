@@ -1,39 +1,43 @@
-"""Solving assignment instances as distributed, iterative Spark jobs.
+"""Solving assignment instances: who does which task.
 
 Objective (per instance): ``sum w_te x_te + b * sum_e |L_e + m_e - T|`` with
-``w_te = 0.60 risk + 0.15 cost / max cost`` and ``b = 0.25 / max(T, 1)``,
-subject to each task once, ``m_e <= cap_e`` and at most ``K`` tasks each.
-This is a generalised assignment problem with a balance term (NP-hard); no
-integer solver is involved. Instead:
-
-1. *Place* in rounds: every open task proposes to the cheapest employee with
-   room, and employees accept the shortest proposals first. When no employee
-   has room for an open task, another task moves away where that makes room.
-2. *Improve* in rounds: every single-task transfer and every swap of two
-   tasks is priced by joins. Changes that are the best of both employees they
-   touch are applied together; they share no employee, so their gains add up.
-3. *Bound*: a lower bound valid for every feasible plan certifies the gap.
-
-Every round is a handful of joins and aggregates keyed by ``problem``, so
-many instances are solved by the same jobs in parallel. Each round's plan is
-written to shared storage: a lost executor costs one round.
+``w_te`` the weighted risk and cost and ``b`` the weighted balance scale, subject to each task at
+most once, ``m_e <= cap_e`` and at most ``K`` tasks each. Placing the most tasks comes first.
+
+1. Every instance is cut into *neighbourhoods* of bounded size, some employees with their tasks.
+   Tasks solve them side by side, exactly as to how many tasks fit, by local search as to cost.
+   Most instances are a single neighbourhood.
+2. Larger ones are dealt into other neighbourhoods a few times. Joins over the whole instance then
+   place what is left over and apply every move and swap that still pays.
+3. A Lagrangian lower bound tells how far the plan can be from the optimum.
+
+All steps are keyed by ``problem``, so many instances are solved by the same jobs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workpulse.functions.shipping import ship_by_value
+from workpulse.operators.neighbourhood import TOLERANCE, Neighbourhood
 from workpulse.operators.planning import BALANCE_WEIGHT, COST_WEIGHT, RISK_WEIGHT
 from workpulse.sources.sinks import stored
 
-TOLERANCE = 1e-9
+ship_by_value(__name__)
+
+NEIGHBOURHOOD_EMPLOYEES = 128
+NEIGHBOURHOOD_TASKS = 512
+# How often large instances are dealt into neighbourhoods.
+DEALS = 4
 PLAN_KEY = ["problem", "Task_ID"]
 PAIR_KEY = ["problem", "Task_ID", "Employee_ID"]
 EMPLOYEE_KEY = ["problem", "Employee_ID"]
 
 
-def pair_weights(pairs: DataFrame, targets: DataFrame) -> DataFrame:
+def pair_weights(pairs: DataFrame, targets: DataFrame, risk_weight: float = RISK_WEIGHT, cost_weight: float = COST_WEIGHT) -> DataFrame:
     """Per allowed pair: the linear objective weight ``w`` and the task minutes ``p``."""
     t = targets.select("problem", "max_pair_cost")
     cost_share = F.when(F.col("max_pair_cost") > 0, F.col("Estimated_Assignment_Cost") / F.col("max_pair_cost")).otherwise(F.lit(0.0))
@@ -42,7 +46,7 @@ def pair_weights(pairs: DataFrame, targets: DataFrame) -> DataFrame:
         "Task_ID",
         F.col("Assigned_Employee_ID").alias("Employee_ID"),
         # A task without minutes has no priced cost or risk; it still can be assigned.
-        (RISK_WEIGHT * F.coalesce("Adjusted_Predicted_Delay_Risk", F.lit(0.0)) + COST_WEIGHT * F.coalesce(cost_share, F.lit(0.0))).alias("w"),
+        (risk_weight * F.coalesce("Adjusted_Predicted_Delay_Risk", F.lit(0.0)) + cost_weight * F.coalesce(cost_share, F.lit(0.0))).alias("w"),
         F.coalesce("Estimated_Time_Minutes", F.lit(0.0)).alias("p"),
     )
 
@@ -54,9 +58,9 @@ def employee_limits(candidates: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def instance_scalars(targets: DataFrame) -> DataFrame:
+def instance_scalars(targets: DataFrame, balance_weight: float = BALANCE_WEIGHT) -> DataFrame:
     return targets.select(
-        "problem", F.col("target_workload").alias("T"), (F.lit(BALANCE_WEIGHT) / F.col("balance_scale")).alias("b"), F.col("task_limit").alias("kmax")
+        "problem", F.col("target_workload").alias("T"), (F.lit(balance_weight) / F.col("balance_scale")).alias("b"), F.col("task_limit").alias("kmax")
     )
 
 
@@ -150,44 +154,103 @@ def make_room(plan: DataFrame, weights: DataFrame, state: DataFrame, waiting: Da
     return best.select("problem", F.inline(places))
 
 
+def in_neighbourhoods(plan: DataFrame, weights: DataFrame, employees: DataFrame, deal: int) -> DataFrame:
+    """All pairs within each neighbourhood: some employees of an instance, their tasks and a share of the open tasks.
+
+    A neighbourhood has about ``NEIGHBOURHOOD_EMPLOYEES`` employees and ``NEIGHBOURHOOD_TASKS``
+    tasks at most, so small instances are one. Each ``deal`` mixes the employees anew.
+    """
+    m = F.count("*")
+    tasks = F.coalesce(F.max("kmax") * m, F.lit(NEIGHBOURHOOD_TASKS))
+    parts = employees.groupBy("problem").agg(F.ceil(F.greatest(m / NEIGHBOURHOOD_EMPLOYEES, F.least(tasks, F.lit(10**9)) / NEIGHBOURHOOD_TASKS)).alias("parts"))
+    dealt = lambda key: F.pmod(F.xxhash64(key, F.lit(deal)), "parts")
+    staff = employees.join(parts, "problem").withColumn("part", dealt("Employee_ID"))
+    homes = plan.join(staff.select(*EMPLOYEE_KEY, "part"), EMPLOYEE_KEY).select(*PLAN_KEY, F.col("Employee_ID").alias("present"), F.col("part").alias("home"))
+    pairs = weights.join(homes, PLAN_KEY, "left").join(staff, EMPLOYEE_KEY)
+    return pairs.where(F.col("part") == F.coalesce("home", dealt("Task_ID"))).drop("home")
+
+
+def _neighbourhood(pairs: pd.DataFrame) -> tuple[Neighbourhood, np.ndarray, pd.Index, pd.Index]:
+    """The pairs as a matrix, the present plan, and the names of rows and columns; the order of the pairs does not matter."""
+    tasks, staff = pairs.drop_duplicates("Task_ID").set_index("Task_ID").sort_index(), pairs.drop_duplicates("Employee_ID").set_index("Employee_ID").sort_index()
+    weights = np.full((len(tasks), len(staff)), np.inf)
+    weights[tasks.index.get_indexer(pairs["Task_ID"]), staff.index.get_indexer(pairs["Employee_ID"])] = pairs["w"]
+    limit = staff["kmax"].iloc[0]
+    limits = staff["T"].iloc[0], staff["b"].iloc[0], len(tasks) if pd.isna(limit) else int(limit)
+    here = Neighbourhood(weights, tasks["p"].to_numpy(float), staff["L"].to_numpy(float), staff["cap"].to_numpy(float), *limits)
+    return here, staff.index.get_indexer(tasks["present"]), tasks.index, staff.index
+
+
+def _solve_neighbourhood(pairs: pd.DataFrame) -> pd.DataFrame:
+    here, start, tasks, staff = _neighbourhood(pairs)
+    plan = here.solve(start)
+    placed = plan >= 0
+    return pd.DataFrame({"problem": pairs["problem"].iloc[0], "Task_ID": tasks[placed], "Employee_ID": staff[plan[placed]]})
+
+
+def _price_neighbourhood(pairs: pd.DataFrame) -> pd.DataFrame:
+    here, plan, _, staff = _neighbourhood(pairs)
+    per_minute, per_task = here.prices(plan)
+    return pd.DataFrame({"problem": pairs["problem"].iloc[0], "Employee_ID": staff, "per_minute": per_minute, "per_task": per_task})
+
+
 def solve_instances(weights: DataFrame, limits: DataFrame, scalars: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """A locally optimal plan for every instance: every task with its employee, and the plan's ``objective`` and ``status``.
+    """A locally optimal plan for every instance: every task with its employee, and the plan's ``objective`` and ``lower_bound``.
 
-    ``start`` is a plan to improve; it has to keep the limits. A task that no employee has room
-    for has no employee and adds nothing to the objective. The status is 'Infeasible' when a
-    task exceeds every allowed employee's capacity, which proves that no full plan exists,
-    'Incomplete' when tasks are left over without such proof, else 'Feasible'.
+    As many tasks as possible are placed. One that is left over has no employee and adds nothing
+    to the objective. ``start`` is a plan to improve; it has to keep the limits. The bound holds
+    for all plans that leave as few tasks over. ``status`` is 'Infeasible' when tasks are left
+    over, 'Optimal' when the bound meets the objective, else 'Feasible'.
     """
     weights, employees = stored(weights, "pair-weights"), stored(limits.join(scalars, "problem"), "employees")
-    plan = stored(weights.select(*PAIR_KEY).limit(0) if start is None else start.select(*PAIR_KEY), "plan")
-    plan = improve(place_open_tasks(plan, weights, employees), weights, employees)
-    while True:
-        # A local optimum may have made room for a task that was left over.
-        grown = place_open_tasks(plan, weights, employees)
-        if grown.count() == plan.count():
-            break
-        plan = improve(grown, weights, employees)
+    plan = weights.select(*PAIR_KEY).limit(0) if start is None else start.select(*PAIR_KEY)
+    solve = lambda deal: in_neighbourhoods(plan, weights, employees, deal).groupBy("problem", "part").applyInPandas(_solve_neighbourhood, weights.select(*PAIR_KEY).schema)
+    plan = stored(solve(0), "plan")
+    # Instances of several neighbourhoods go on with other employees side by side.
+    divided = in_neighbourhoods(plan, weights, employees, 0).where("parts > 1").select("problem").distinct()
+    divided = stored(divided, "divided-instances")
+    if not divided.isEmpty():
+        for deal in range(1, DEALS):
+            plan = stored(solve(deal), "plan")
+        large = weights.join(divided, "problem", "left_semi")
+        rest = plan.join(divided, "problem", "left_anti")
+        grown = place_open_tasks(plan.join(divided, "problem", "left_semi"), large, employees)
+        plan = stored(rest.unionByName(improve(grown, large, employees)), "plan")
     linear = plan.join(weights, PAIR_KEY).groupBy("problem").agg(F.sum("w").alias("linear"))
     spread = workloads(plan, weights, employees).groupBy("problem").agg(F.sum(_imbalance(F.col("L") + F.col("m"))).alias("spread"))
-    fits = weights.join(employees, EMPLOYEE_KEY).groupBy(*PLAN_KEY).agg(F.bool_or(F.col("p") <= F.col("cap") + TOLERANCE).alias("fits"))
-    tasks = fits.join(plan, PLAN_KEY, "left")
-    status = F.when(~F.bool_and("fits"), "Infeasible").when(F.bool_or(F.col("Employee_ID").isNull()), "Incomplete").otherwise("Feasible")
-    totals = tasks.groupBy("problem").agg(status.alias("status")).join(spread, "problem").join(linear, "problem", "left")
-    return tasks.join(totals, "problem").select(*PAIR_KEY, (F.coalesce("linear", F.lit(0.0)) + F.col("spread")).alias("objective"), "status")
+    tasks = weights.select(*PLAN_KEY).distinct().join(plan, PLAN_KEY, "left")
+    totals = tasks.groupBy("problem").agg(F.count_if(F.col("Employee_ID").isNull()).alias("unplaced")).join(spread, "problem").join(linear, "problem", "left")
+    objective = F.coalesce("linear", F.lit(0.0)) + F.col("spread")
+    totals = totals.join(lower_bound(plan, weights, employees), "problem").select("problem", "unplaced", objective.alias("objective"), F.least("lower_bound", objective).alias("lower_bound"))
+    status = F.when(F.col("unplaced") > 0, "Infeasible").when(F.col("objective") - F.col("lower_bound") <= TOLERANCE, "Optimal").otherwise("Feasible")
+    return tasks.join(totals.withColumn("status", status), "problem").select(*PAIR_KEY, "objective", "lower_bound", "status")
 
 
-def lower_bound(weights: DataFrame, limits: DataFrame, scalars: DataFrame) -> DataFrame:
-    """A lower bound on the objective of every feasible plan, per instance.
+def lower_bound(plan: DataFrame, weights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per instance, a lower bound on the objective of all plans that leave as few tasks over as ``plan``.
 
-    Each task pays at least its cheapest pair weight. In a feasible plan
-    every task goes to a candidate, so deviations ``L_e + m_e - T`` sum to 0
-    and their absolute sum is twice their positive part, which is at least
-    ``sum_e max(0, L_e - T)`` because ``m_e >= 0``.
+    The limits are relaxed at a price per minute and per task of each employee. Any prices give a
+    bound: every task takes its cheapest employee, and every employee the most favourable load.
+    Good prices come from the neighbourhoods; free minutes and tasks give a second bound.
     """
-    tasks_part = weights.groupBy("problem", "Task_ID").agg(F.min("w").alias("wmin")).groupBy("problem").agg(F.sum("wmin").alias("__lin"))
-    over = limits.join(scalars, "problem").groupBy("problem").agg(
-        F.sum(F.greatest(F.col("L") - F.col("T"), F.lit(0.0))).alias("__over"), F.first("b").alias("b")
+    found = in_neighbourhoods(plan, weights, employees, 0).groupBy("problem", "part").applyInPandas(
+        _price_neighbourhood, "problem long, Employee_ID string, per_minute double, per_task double"
+    )
+    none = F.lit(0.0)
+    priced = employees.join(stored(found, "prices"), EMPLOYEE_KEY, "left").fillna(0.0, ["per_minute", "per_task"])
+    priced = priced.select("*", F.lit(True).alias("charged")).unionByName(priced.withColumns({"per_minute": none, "per_task": none, "charged": F.lit(False)}))
+    level = F.least(F.greatest(F.col("T") - F.col("L"), none), F.col("cap"))
+    load = F.least(*(_imbalance(F.col("L") + minutes) - F.col("per_minute") * minutes for minutes in (none, level, F.col("cap"))))
+    side = priced.groupBy("problem", "charged").agg(F.sum(load - F.coalesce("kmax", none) * F.col("per_task")).alias("employees_part"))
+    cheapest = weights.join(priced.select(*EMPLOYEE_KEY, "charged", "per_minute", "per_task"), EMPLOYEE_KEY).groupBy(*PLAN_KEY, "charged").agg(
+        F.min(F.col("w") + F.col("per_minute") * F.col("p") + F.col("per_task")).alias("paid")
     )
-    return tasks_part.join(over, "problem", "left").select(
-        "problem", (F.col("__lin") + F.lit(2.0) * F.coalesce(F.col("b"), F.lit(0.0)) * F.coalesce(F.col("__over"), F.lit(0.0))).alias("lower_bound")
+    placed = cheapest.groupBy("problem", "charged").agg(F.count("*").alias("tasks")).join(plan.groupBy("problem").agg(F.count("*").alias("placed")), "problem", "left")
+    left_over = placed.select("problem", "charged", (F.col("tasks") - F.coalesce("placed", F.lit(0))).alias("left_over"))
+    # Tasks left over are taken to be the dearest; with none, no task has to be ranked.
+    ranked = cheapest.join(left_over.where("left_over > 0"), ["problem", "charged"]).withColumn(
+        "place", F.row_number().over(Window.partitionBy("problem", "charged").orderBy(F.desc("paid"), "Task_ID"))
     )
+    spared = ranked.where(F.col("place") <= F.col("left_over")).groupBy("problem", "charged").agg(F.sum("paid").alias("spared"))
+    sums = cheapest.groupBy("problem", "charged").agg(F.sum("paid").alias("paid")).join(side, ["problem", "charged"]).join(spared, ["problem", "charged"], "left")
+    return sums.groupBy("problem").agg(F.max(F.col("paid") - F.coalesce("spared", none) + F.col("employees_part")).alias("lower_bound"))

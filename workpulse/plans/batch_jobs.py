@@ -11,7 +11,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.operators import assignment, evaluation, explore, planning
+from workpulse.operators import evaluation, explore, planning
 from workpulse.plans import dataset, planning_jobs
 from workpulse.plans.dataset import output_root
 from workpulse.plans.model_jobs import current_model, load_model_bundle, train_delay_models_to
@@ -63,20 +63,13 @@ def explore_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimize(inst: planning_jobs.Instance) -> tuple[DataFrame, str]:
-    """Best plan for the instance and its status.
+    """Best plan for the instance and its status: Infeasible when tasks are left over, Optimal when proven so, else Feasible.
 
-    The plan has every task; those left over have no employee. Optimal means that the lower
-    bound closes the gap, Infeasible that a task is proven to fit nobody; Incomplete leaves
-    tasks over without such proof.
+    The plan has every task; those left over have no employee.
     """
     solved = planning_jobs.solve(inst)
     first = solved.first()
-    status = first["status"] if first else "Feasible"
-    if status == "Feasible" and first:
-        bound = assignment.lower_bound(inst.weights(), inst.limits(), inst.scalars()).first()["lower_bound"]
-        if first["objective"] - bound <= 1e-9:
-            status = "Optimal"
-    return solved.select("problem", "Task_ID", "Employee_ID"), status
+    return solved.select("problem", "Task_ID", "Employee_ID"), first["status"] if first else "Feasible"
 
 
 def optimization_report(inst: planning_jobs.Instance, plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workpulse.operators import explore
+from workpulse.operators import explore, timeline
 from workpulse.plans.dataset import engineered_history
 
 
@@ -94,3 +94,11 @@ def approx_actual_time_quartiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.approx_distinct_per_department(engineered_history(spark, data_dir))
+
+
+def employee_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.employee_overlap(engineered_history(spark, data_dir))
+
+
+def department_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.department_handoffs(engineered_history(spark, data_dir))

@@ -9,6 +9,7 @@ scoring. Scoring loads that pipeline and runs a shuffle-free ``transform``.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from workpulse.operators import metrics, models
 from workpulse.operators.planning import stand_in_risk
 from workpulse.plans.dataset import engineered_history, output_root, read
-from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_NUMERIC_FEATURES
-from workpulse.sources.sinks import write_table
+from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES, MODEL_NUMERIC_FEATURES
+from workpulse.sources.sinks import stored, write_table
 
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 RANK_ORDER = ["f1_score", "recall", "roc_auc"]
@@ -135,6 +136,48 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_delay_models_to(spark, data_dir, output_root(spark, data_dir))
 
 
+def backtest(eng: DataFrame) -> DataFrame:
+    """Per calendar quarter: a model trained on what was known before it, tested on the tasks that start in it.
+
+    Known are tasks that had started and were loaded before the quarter began. ``always_delayed_f1``
+    is what calling every task delayed would score. Quarters without training rows are left out;
+    with training rows of one class there is no model and its scores are null.
+    """
+    began = F.trunc("Task_Start_Time", "quarter")
+    tasks = stored(eng.where("Task_Start_Time is not null").select(LABEL_COLUMN, *MODEL_FEATURES, began.alias("began"), F.trunc("loaded_at", "quarter").alias("loaded")), "dated-tasks")
+    results = []
+    for quarter in sorted(r["began"] for r in tasks.select("began").distinct().collect()):
+        start = F.lit(quarter)
+        train = stored(tasks.where((F.col("began") < start) & (F.col("loaded") < start)).drop("began", "loaded"), "train")
+        test = tasks.where(F.col("began") == start)
+        classes = {r[LABEL_COLUMN]: r["count"] for r in train.groupBy(LABEL_COLUMN).count().collect()}
+        if not classes:
+            continue
+        rate = F.avg(LABEL_COLUMN)
+        facts = test.agg(F.count("*").alias("test_rows"), rate.alias("delay_rate"), (2 * rate / (1 + rate)).alias("always_delayed_f1"))
+        if len(classes) > 1:
+            estimator = models.candidate_classifiers(sum(classes.values()))["logistic_regression"]
+            model = models.fit_candidate("logistic_regression", estimator, models.feature_statistics(train).collect(), train)
+            scored = models.delay_probability(model, test).select(F.col(LABEL_COLUMN).alias("label"), F.col("delay_probability").alias("score"))
+            scores = metrics.evaluate_scores(stored(scored, "scored"))
+        else:
+            scores = eng.sparkSession.range(1).select(*(F.lit(None).cast("double").alias(c) for c in METRIC_COLUMNS))
+        # Both sides are a single row.
+        row = facts.crossJoin(scores).select(
+            start.alias("quarter_start"), F.lit(sum(classes.values())).cast("long").alias("train_rows"), "test_rows", "delay_rate", *METRIC_COLUMNS, "always_delayed_f1"
+        )
+        results.append(stored(row, "quarter"))
+    if not results:
+        schema = "quarter_start date, train_rows long, test_rows long, delay_rate double, " + ", ".join(f"{c} double" for c in [*METRIC_COLUMNS, "always_delayed_f1"])
+        return eng.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, results)
+
+
+def backtest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the delay model have helped in practice, quarter by quarter?"""
+    return backtest(engineered_history(spark, data_dir))
+
+
 def save_model(spark: SparkSession, model: PipelineModel, bundle: dict, model_dir: str) -> None:
     """Save a pipeline, then its metadata, which marks the model as complete."""
     model.write().overwrite().save(f"{model_dir}/pipeline")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,17 @@ def build_instance(
     summary = planning.employee_summary(eng)
     tasks = stored(planning.with_problem(planning.recent_tasks(eng, max_tasks)), "tasks")
     candidates = stored(planning.with_problem(planning.candidate_employees(summary, tasks, max_employees)), "candidates")
+    return price_instances(tasks, candidates, scorer, enforce_department, task_limit)
+
+
+def price_instances(
+    tasks: DataFrame,
+    candidates: DataFrame,
+    scorer: Callable[[DataFrame], DataFrame] = planning.stand_in_scorer,
+    enforce_department: bool = False,
+    task_limit: int | None = planning.DEFAULT_TASK_LIMIT,
+) -> Instance:
+    """Price every allowed pair of stored tasks and candidates and derive the limits, per ``problem``."""
     pairs = stored(planning.assignment_pairs(tasks, candidates, scorer, enforce_department), "pairs")
     enforced = bool(pairs.where(F.col("Department_Enforced")).limit(1).count())
     capacity = stored(planning.planning_capacity(tasks, candidates), "capacity")
@@ -177,29 +190,22 @@ def workload_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def feasible(plan: DataFrame, inst: Instance) -> DataFrame:
-    """Per instance: does the plan break no rule?"""
+    """The instances in which the plan breaks no rule, with its ``objective``."""
     breaches = planning.plan_violations(plan, inst.tasks, inst.pairs, inst.capacity, inst.targets)
-    bad = breaches.select("problem").distinct().withColumn("__bad", F.lit(True))
-    return inst.targets.select("problem").join(bad, "problem", "left").select("problem", F.col("__bad").isNull().alias("feasible"))
+    scored = planning.plan_objective(plan, inst.tasks, inst.candidates, inst.pairs, inst.targets)
+    return scored.select("problem", "objective").join(breaches, "problem", "left_anti")
 
 
-def starting_plan(inst: Instance) -> DataFrame | None:
-    """The round-robin plan, or the original when it is feasible and scores lower; None when the chosen one is infeasible."""
-    original, fixed = _stand_in_plans(inst)
-
-    def scored(plan: DataFrame, name: str) -> DataFrame:
-        obj = planning.plan_objective(plan, inst.tasks, inst.candidates, inst.pairs, inst.targets).select("problem", "objective")
-        return obj.join(feasible(plan, inst), "problem").withColumn("source", F.lit(name))
-
-    s = scored(original, "original").unionByName(scored(fixed, "fixed"))
-    rows = {r["source"]: (r["objective"], r["feasible"]) for r in s.collect()}
-    use_original = rows["original"][1] and rows["original"][0] < rows["fixed"][0]
-    start, ok = (original, True) if use_original else (fixed, rows["fixed"][1])
-    return start if ok else None
+def known_plan(inst: Instance, plans: list[DataFrame]) -> DataFrame:
+    """Per instance the plan with the lowest objective among those given that break no rule; no rows where all do."""
+    scored = [feasible(plan, inst).withColumn("source", F.lit(i)) for i, plan in enumerate(plans)]
+    best = reduce(DataFrame.unionByName, scored).groupBy("problem").agg(F.min(F.struct("objective", "source")).alias("best"))
+    rows = reduce(DataFrame.unionByName, (plan.select("problem", "Task_ID", "Employee_ID", F.lit(i).alias("source")) for i, plan in enumerate(plans)))
+    return rows.join(best.select("problem", "best.source"), ["problem", "source"]).drop("source")
 
 
 def improve_plan_locally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A local optimum under single moves and pairwise swaps, from the stand-in (or original) plan.
+    """A local optimum under single moves and pairwise swaps, from the better of the original and the stand-in plan.
 
     Every selected task is returned; one that no candidate has room for has no employee.
     """
@@ -207,24 +213,73 @@ def improve_plan_locally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solve(inst: Instance) -> DataFrame:
-    """A locally optimal plan with its ``objective`` and ``status``, started from the better known plan if one is feasible."""
-    return stored(assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst)), "solution")
+    """A locally optimal plan with its ``objective``, ``lower_bound`` and ``status``, started from the better known plan that breaks no rule."""
+    start = stored(known_plan(inst, list(_stand_in_plans(inst))), "known-plan")
+    return stored(assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start), "solution")
+
+
+def instance_summary(solved: DataFrame) -> DataFrame:
+    """Per instance how many tasks it has and how many are left over, with objective, lower bound, gap and status."""
+    return solved.groupBy("problem", "objective", "lower_bound", "status").agg(
+        F.count("*").alias("tasks"), F.count_if(F.col("Employee_ID").isNull()).alias("unplaced")
+    ).withColumn("gap", F.col("objective") - F.col("lower_bound"))
 
 
 def assignment_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """A certified lower bound, the best feasible objective found, and their gap."""
     inst = whatif_instance(spark, data_dir)
-    lb = assignment.lower_bound(inst.weights(), inst.limits(), inst.scalars())
-    original, fixed = _stand_in_plans(inst)
-    improved = assignment.solve_instances(inst.weights(), inst.limits(), inst.scalars(), start=starting_plan(inst))
-    improved = improved.where(F.col("status") == "Feasible").select("problem", "Task_ID", "Employee_ID")
-    objectives = []
-    for plan in (original, fixed, improved):
-        obj = planning.plan_objective(plan, inst.tasks, inst.candidates, inst.pairs, inst.targets).select("problem", "objective")
-        objectives.append(obj.join(feasible(plan, inst), "problem").where("feasible").select("problem", "objective"))
-    best = objectives[0].unionByName(objectives[1]).unionByName(objectives[2]).groupBy("problem").agg(F.min("objective").alias("best_known"))
-    return lb.join(best, "problem", "left").select(
-        "lower_bound",
-        "best_known",
-        F.when(F.col("best_known").isNotNull(), F.greatest(F.col("best_known") - F.col("lower_bound"), F.lit(0.0))).alias("gap"),
+    # Where tasks are left over no full plan exists, and any bound holds; each task's cheapest pair is the natural one.
+    cheapest = inst.weights().groupBy("problem", "Task_ID").agg(F.min("w").alias("w")).groupBy("problem").agg(F.sum("w").alias("cheapest"))
+    found = instance_summary(solve(inst)).join(cheapest, "problem")
+    best = F.when(F.col("unplaced") == 0, F.col("objective"))
+    return found.select(
+        F.when(best.isNull(), F.greatest("lower_bound", "cheapest")).otherwise(F.col("lower_bound")).alias("lower_bound"),
+        best.alias("best_known"),
+        (best - F.col("lower_bound")).alias("gap"),
     )
+
+
+SCENARIOS = {"default": (0.60, 0.15, 0.25), "risk_only": (1.0, 0.0, 0.0), "cost_only": (0.0, 1.0, 0.0), "balance_only": (0.0, 0.0, 1.0)}
+
+
+def _scenario_scores(inst: Instance, plans: DataFrame, sources: list[str]) -> DataFrame:
+    """Every plan under every scenario's weights: what it adds up to, and the weighted ``objective``."""
+    named = plans.where("Employee_ID is not null")
+    pairs = inst.pairs.select("Task_ID", F.col("Assigned_Employee_ID").alias("Employee_ID"), "Adjusted_Predicted_Delay_Risk", "Estimated_Assignment_Cost", "Estimated_Time_Minutes")
+    priced = named.join(pairs, ["Task_ID", "Employee_ID"])
+    sums = priced.groupBy("source").agg(F.sum("Adjusted_Predicted_Delay_Risk").alias("total_risk"), F.sum("Estimated_Assignment_Cost").alias("total_cost"), F.count("*").alias("placed"))
+    minutes = priced.groupBy("source", F.col("Employee_ID").alias("Assigned_Employee_ID")).agg(F.sum("Estimated_Time_Minutes").alias("minutes"))
+    loads = inst.candidates.join(inst.targets, "problem").withColumn("source", F.explode(F.array(*map(F.lit, sources))))
+    deviation = F.abs(F.col("Current_Load_Minutes") + F.coalesce("minutes", F.lit(0.0)) - F.col("target_workload")) / F.col("balance_scale")
+    spread = loads.join(minutes, ["source", "Assigned_Employee_ID"], "left").groupBy("source", "n_tasks", "max_pair_cost").agg(F.sum(deviation).alias("imbalance"))
+    weights = F.array(*(F.struct(F.lit(n).alias("scenario"), *(F.lit(v).alias(f"{c}_weight") for c, v in zip(("risk", "cost", "balance"), w))) for n, w in SCENARIOS.items()))
+    rows = spread.join(sums, "source", "left").fillna(0).select("*", F.inline(weights))
+    cost = F.when(F.col("max_pair_cost") > 0, F.col("total_cost") / F.col("max_pair_cost")).otherwise(0.0)
+    objective = F.col("risk_weight") * F.col("total_risk") + F.col("cost_weight") * cost + F.col("balance_weight") * F.col("imbalance")
+    return rows.select("*", objective.alias("objective"), (F.col("n_tasks") - F.col("placed")).alias("unplaced"))
+
+
+def compare_objective_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does the reassignment trade off? The best plan found under each scenario's weights.
+
+    Plans are exchanged between the scenarios until none could gain by taking over another's.
+    """
+    inst = whatif_instance(spark, data_dir)
+    numbered = lambda frames: stored(reduce(DataFrame.unionByName, (f.withColumn("problem", F.lit(i)) for i, f in enumerate(frames))), "scenarios")
+    weights = numbered(assignment.pair_weights(inst.pairs, inst.targets, risk, cost) for risk, cost, _ in SCENARIOS.values())
+    scalars = numbered(assignment.instance_scalars(inst.targets, balance) for _, _, balance in SCENARIOS.values())
+    limits = numbered(inst.limits() for _ in SCENARIOS)
+    names = F.array(*map(F.lit, SCENARIOS))
+    plans = known_plan(inst, list(_stand_in_plans(inst))).select("Task_ID", "Employee_ID", F.lit("known").alias("source"))
+    for searches in count():
+        scores = stored(_scenario_scores(inst, plans, [*SCENARIOS, "known"]), "scenario-scores")
+        best = scores.groupBy("scenario").agg(F.min(F.struct("unplaced", "objective", "source")).alias("best"))
+        own = scores.where("source = scenario").select("scenario", F.struct("unplaced", "objective").alias("own"))
+        better = (F.col("best.unplaced") < F.col("own.unplaced")) | (F.col("best.objective") < F.col("own.objective") - assignment.TOLERANCE)
+        if searches and best.join(own, "scenario").where(better).isEmpty():
+            break
+        start = best.select((F.array_position(names, F.col("scenario")) - 1).cast("int").alias("problem"), "best.source").join(plans.where("Employee_ID is not null"), "source")
+        solved = assignment.solve_instances(weights, limits, scalars, start.drop("source"))
+        plans = stored(solved.select("Task_ID", "Employee_ID", F.get(names, F.col("problem")).alias("source")), "scenario-plans")
+    kept = ["scenario", "risk_weight", "cost_weight", "balance_weight", "unplaced", "total_risk", "total_cost", "imbalance", "objective"]
+    return scores.where("source = scenario").select(*kept)
