@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workpulse.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -51,6 +59,41 @@ def box_statistics(df: DataFrame, group_cols: list[str], value: str, count_name:
     return out.select(*group_cols, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers", count_name)
 
 
+CO_MOMENTS = ["n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"]
+
+
+def co_moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Sums over the rows where both columns of a pair are known, one row per ordered pair ``i, j`` of column numbers.
+
+    ``x`` and ``y`` are the columns less their means, which keeps the sums small. Each task adds up
+    all pairs at once as matrix products, and sends one row per pair.
+    """
+    numbers = df.select(*(F.col(c).cast("double").alias(c) for c in columns))
+    means = np.array([m or 0.0 for m in numbers.agg(*(F.avg(c) for c in columns)).first()])
+    size = len(columns)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, low, high = np.zeros((4, size, size)), np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - means
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            values[~known] = 0.0
+            there = known.astype(float)
+            sums += [there.T @ there, values.T @ there, (values**2).T @ there, values.T @ values]
+            for j in range(size):
+                both = known[:, [j]] & known
+                low[:, j] = np.minimum(low[:, j], np.where(both, values, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, values, -np.inf).max(axis=0, initial=-np.inf))
+        n, x, xx, xy = sums
+        i, j = np.indices((size, size), np.int32)
+        matrices = [i, j, n, x, x.T, xx, xx.T, xy, low, high, low.T, high.T]
+        yield pa.RecordBatch.from_arrays([pa.array(m.ravel()) for m in matrices], ["i", "j", *CO_MOMENTS])
+
+    parts = numbers.mapInArrow(add, "i int, j int, " + ", ".join(f"{c} double" for c in CO_MOMENTS))
+    merged = [(F.min if c.endswith("low") else F.max if c.endswith("high") else F.sum)(c).alias(c) for c in CO_MOMENTS]
+    return parts.groupBy("i", "j").agg(*merged)
+
+
 def box_statistics_sql(source: str, group_cols: list[str], value: str, count_name: str = "tasks") -> str:
     """Reference SQL (DuckDB) for ``box_statistics`` over a named relation."""
     g = ", ".join(group_cols)

@@ -9,10 +9,10 @@ the few global scalars (maxima, bounds) are scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workpulse.functions.stats import box_statistics, box_statistics_sql
+from workpulse.functions.stats import box_statistics, box_statistics_sql, co_moments
 from workpulse.operators.features import ENGINEERED_TASKS_SQL
 from workpulse.schema import ENGINEERED_NUMERIC_COLUMNS
 
@@ -81,31 +81,19 @@ def correlation_matrix(eng: DataFrame, columns: list[str] | None = None) -> Data
     """Pearson correlation of every ordered pair of numeric columns, pairwise complete.
 
     NULL when a pair has fewer than two complete rows or a column is
-    constant over them. A first pass over the columns finds those without
-    nulls: beside them a column's spread is the same in every pair and is
-    computed once. Only pairs with a gap in the other column need their own.
+    constant over them.
     """
     columns = columns or ENGINEERED_NUMERIC_COLUMNS
-    x = eng.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    filled = x.agg(*[(F.count(c) == F.count("*")).alias(c) for c in columns]).first()
-
-    def spread(a: str, b: str) -> tuple[str, Column]:
-        """Name and variance of ``a`` over the rows where ``b`` is known too."""
-        if a == b or filled[b]:
-            return f"var {a}", F.var_pop(a)
-        return f"var {a} {b}", F.var_pop(F.when(F.col(b).isNotNull(), F.col(a)))
-
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    sums = {name: value for a, b in [*pairs, *((c, c) for c in columns)] for name, value in (spread(a, b), spread(b, a))}
-    sums |= {f"cov {a} {b}": F.covar_pop(a, b) for a, b in pairs}
-    structs = []
-    for a, b in [*pairs, *((c, c) for c in columns)]:
-        left, right = F.col(f"`{spread(a, b)[0]}`"), F.col(f"`{spread(b, a)[0]}`")
-        value = F.lit(1.0) if a == b else F.least(F.greatest(F.col(f"`cov {a} {b}`") / F.sqrt(left * right), F.lit(-1.0)), F.lit(1.0))
-        # The variance of a single row is 0, so this also leaves out pairs with fewer than two rows.
-        correlation = F.when((left > 0) & (right > 0), value).alias("correlation")
-        structs += [F.struct(F.lit(c).alias("row_column"), F.lit(d).alias("column_column"), correlation) for c, d in dict.fromkeys([(a, b), (b, a)])]
-    return x.agg(*[value.alias(name) for name, value in sums.items()]).select(F.inline(F.array(*structs)))
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    spread = F.sqrt((n * F.col("xx") - x * x) * (n * F.col("yy") - y * y))
+    value = F.least(F.greatest((n * F.col("xy") - x * y) / spread, F.lit(-1.0)), F.lit(1.0))
+    varied = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    names = F.array(*map(F.lit, columns))
+    return co_moments(eng, columns).select(
+        F.get(names, F.col("i")).alias("row_column"),
+        F.get(names, F.col("j")).alias("column_column"),
+        F.when(varied, F.when(F.col("i") == F.col("j"), 1.0).otherwise(value)).alias("correlation"),
+    )
 
 
 def delay_share(eng: DataFrame) -> DataFrame:
