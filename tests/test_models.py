@@ -1,6 +1,7 @@
 """Metrics, split and preprocessing on small rows built here."""
 
 import random
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ def test_auc_matches_pair_count(spark):
     assert got["positives"] == len(pos)
 
 
+def test_auc_of_scores_that_lie_close_together(spark):
+    rng = random.Random(3)
+    data = [(rng.randint(0, 1), 0.5 + rng.random() / 1000 if i % 100 else rng.random()) for i in range(3000)]
+    frame = spark.createDataFrame(data, "label int, score double")
+    negatives = sorted(s for y, s in data if y == 0)
+    positives = [s for y, s in data if y == 1]
+    want = sum((bisect_left(negatives, s) + bisect_right(negatives, s)) / 2 for s in positives) / (len(negatives) * len(positives))
+    assert metrics.roc_auc(frame).first()["roc_auc"] == pytest.approx(want)
+    assert max(r["count"] for r in metrics.in_ranges(frame, "score", 8).groupBy("bucket").count().collect()) < 2 * 3000 / 8
+
+
 def test_auc_null_for_one_class(spark):
     df = spark.createDataFrame([(1, 0.3), (1, 0.4)], "label int, score double")
     assert metrics.roc_auc(df).first()["roc_auc"] is None

@@ -8,7 +8,7 @@ from workpulse.operators import models
 from workpulse.operators.corrections import STORED_COLUMNS, as_stored
 from workpulse.plans import cleaning_jobs, dataset, model_jobs, operations_jobs, planning_jobs
 from workpulse.schema import TASK_COLUMNS
-from workpulse.sources.sinks import write_table
+from workpulse.sources.sinks import read_version, write_version
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def test_corrections_replace_stored_tasks_once(spark, workdir):
     log = [("A", "HR", day(1)), ("A", "HR", day(1)), ("B", "IT", day(1)), ("Unknown", "IT", day(1))]
     delivery = [("A", "Finance", day(2)), ("A", "Sales", day(3)), ("C", "IT", day(2)), ("C", "HR", day(2)), ("Unknown", "HR", day(2))]
     path = f"{workdir}/stored"
-    write_table(as_stored(task_rows(spark, log, "loaded_at"), "loaded_at", "log"), path)
+    write_version(as_stored(task_rows(spark, log, "loaded_at"), "loaded_at", "log"), path)
     want = [("A", "Sales", "upload"), ("B", "IT", "log"), ("C", "HR", "upload"), ("C", "IT", "upload"), ("Unknown", "HR", "upload"), ("Unknown", "IT", "log")]
     for _ in range(2):
         stored = operations_jobs.merge_into_stored(spark, path, task_rows(spark, delivery, "Uploaded_At"))
@@ -35,6 +35,18 @@ def test_corrections_replace_stored_tasks_once(spark, workdir):
         assert sorted(tuple(r) for r in stored.select("Task_ID", "Department", "origin").collect()) == want
 
 
+def test_an_unfinished_version_leaves_the_old_table(spark, workdir):
+    path = f"{workdir}/versioned"
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, path)
+    write_version(spark.range(3), path)
+    failing = spark.range(5).selectExpr("if(id = 4, raise_error('lost'), id) id")
+    with pytest.raises(Exception, match="lost"):
+        write_version(failing, path)
+    assert read_version(spark, path).count() == 3
+    assert write_version(read_version(spark, path).selectExpr("id + 1 id"), path).agg({"id": "sum"}).first()[0] == 6
+
+
 def test_reports_are_stored(spark, small_dir):
     root = dataset.output_root(spark, small_dir)
     rejected = cleaning_jobs.unparseable_values(spark, small_dir)

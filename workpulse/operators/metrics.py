@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Scores are bucketed by their leading bits so exact ranks are computed per
-# bucket; bucket totals (at most this many rows) carry the offsets.
-AUC_BUCKETS = 1 << 16
+from workpulse.sources.sinks import stored
 
 
 def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -40,24 +38,26 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
+def in_ranges(values: DataFrame, by: str, ranges: int | None = None) -> DataFrame:
+    """Add ``bucket``, the number of a row's range; their limits are drawn from a sample of the values themselves."""
+    dealt = values.repartitionByRange(by) if ranges is None else values.repartitionByRange(ranges, by)
+    return dealt.withColumn("bucket", F.spark_partition_id())
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve, ties counting half; NULL when a class is absent.
 
     AUC = sum over positives of (negatives scoring lower + half the negatives
     scoring the same) / (P * N). Rows are first reduced to distinct scores
-    with their class counts; distinct scores are bucketed by value so the
-    running count of negatives is a window per bucket plus a bucket offset
-    from a table of at most ``AUC_BUCKETS`` rows. No step holds all rows in
-    one task.
+    with their class counts. These are dealt into ranges of about equal size,
+    so the running count of negatives is a window per range plus the total of
+    the ranges before it, however closely the scores lie together.
     """
     s = F.col(score).cast("double")
     by_score = df.where(s.isNotNull()).groupBy(s.alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    lo = by_score.agg(F.min("s")).scalar()
-    hi = by_score.agg(F.max("s")).scalar()
-    width = F.when(hi > lo, (hi - lo) / F.lit(float(AUC_BUCKETS))).otherwise(F.lit(1.0))
-    bucketed = by_score.withColumn("bucket", F.least(F.floor((F.col("s") - lo) / width).cast("int"), F.lit(AUC_BUCKETS - 1)))
+    bucketed = stored(in_ranges(by_score, "s"), "score-ranges")
     totals = bucketed.groupBy("bucket").agg(F.sum("neg").alias("bneg"))
     offsets = totals.select(
         "bucket", (F.sum("bneg").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("before")
