@@ -38,7 +38,7 @@ LEAST_COUNT = 30
 SCORE_UNIT = 2_000_000
 COVERED_PERCENT = 80
 MOST_PHRASES = 2_000
-BITMAP_BITS = 2**25
+BITMAP_BITS = 2**26
 TRIE_PHRASES = 1_000_000
 PLACES_TRIED = 64
 RUN_BYTES = 2**22
@@ -282,8 +282,11 @@ class Slots:
         """
         starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]][: len(owners)])
         sizes = np.diff(np.r_[starts, len(owners)])
-        free = self.width
+        free, tried_for = self.width, np.inf
         for group in sorted(np.flatnonzero(sizes > 1), key=lambda g: -sizes[g]):
+            if sizes[group] <= tried_for / 2:
+                # Families of half the size fit into stretches that were too crowded before.
+                free, tried_for = self.width, sizes[group]
             wanted = children[starts[group] : starts[group] + sizes[group]]
             while True:
                 self.reserve(free + 8 * PLACES_TRIED + 2 * self.width)
@@ -292,7 +295,7 @@ class Slots:
                 fits = (self.parent[shifts[:, None] + wanted] == -1).all(axis=1)
                 if fits.any():
                     break
-                # This stretch is crowded; its gaps are left to single children.
+                # This stretch is crowded; its gaps are left to smaller families.
                 free += 8 * PLACES_TRIED
             shift = shifts[fits.argmax()]
             self.base[owners[starts[group]]], self.parent[shift + wanted] = shift, owners[starts[group]]
