@@ -56,6 +56,15 @@ def test_reports_are_stored(spark, small_dir):
     assert spark.read.parquet(f"{root}/reports/plan_comparison").count() == 6
 
 
+def test_reports_follow_a_growing_history(spark, small_dir, workdir):
+    log = dataset.read(spark, small_dir, "task_log").limit(200)
+    for copies in (1, 2):
+        # A later export of the same tasks: other rows in every report.
+        log.selectExpr("* except (source_file)", f"'export {copies}' source_file").write.mode("append").parquet(f"{workdir}/task_log.parquet")
+        before = dataset.engineered_history(spark, workdir).count()
+        assert before == copies * log.drop("source_file").distinct().count()
+
+
 def test_missing_model_is_an_error(spark, small_dir, workdir):
     with pytest.raises(FileNotFoundError, match="train_delay_models"):
         model_jobs.score_tasks(spark, workdir, dataset.read(spark, small_dir, "new_tasks"))

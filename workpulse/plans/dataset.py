@@ -38,16 +38,23 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tasks(read(spark, data_dir, "task_log"))
 
 
-_STORED: dict[tuple[str, str, str], DataFrame] = {}
+_STORED: dict[tuple, DataFrame] = {}
+
+
+def _history_files(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of every file of the raw history, which tell whether it has changed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "task_log"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
 def _stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """A table written to shared storage on its first use in a session and read from there ever after.
+    """A table written to shared storage on its first use in a session and read from there while the raw history stays the same.
 
     Readers load only the columns they need, executors hold none of it between jobs, and a
     lost executor costs no recomputation.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, _history_files(spark, data_dir))
     if key not in _STORED:
         path = scratch_path(spark, name)
         write_table(build(), path)
