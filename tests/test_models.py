@@ -2,11 +2,13 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from workpulse.operators import metrics, models
+from workpulse.plans import model_jobs
+from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES
 
 
 def test_small_case_metrics(spark):
@@ -74,3 +76,37 @@ def test_feature_statistics(spark):
     assert stats["Employee_Workload"]["fill_number"] == 2.0
     assert stats["Employee_Workload"]["mean"] == pytest.approx(2.0)
     assert stats["Cost_Per_Task"]["scale"] == 1.0
+
+
+def test_class_weights_balance_the_classes(spark):
+    frame = spark.createDataFrame([(1,)] * 6 + [(0,)] * 2, f"{LABEL_COLUMN} int")
+    assert {r["label"]: (r["rows"], r["weight"]) for r in models.balanced_weights(frame).collect()} == {1: (6, 8 / 12), 0: (2, 2.0)}
+
+
+def test_confusion_matrix_and_report_of_a_worked_case(spark):
+    # 3 delayed tasks found and 1 missed; 4 tasks on time, 2 of them called delayed.
+    rows = [(1, 1)] * 3 + [(1, 0)] + [(0, 1)] * 2 + [(0, 0)] * 2
+    counts = metrics.confusion_counts(spark.createDataFrame(rows, "label int, prediction int"))
+    cells = {(r["actual"], r["predicted"]): r["tasks"] for r in metrics.confusion_matrix(counts).collect()}
+    assert cells == {("Delayed", "Delayed"): 3, ("Delayed", "On Time"): 1, ("On Time", "Delayed"): 2, ("On Time", "On Time"): 2}
+    report = {r["label"]: r for r in metrics.classification_report(counts).collect()}
+    assert tuple(report["Delayed"])[1:] == pytest.approx((3 / 5, 3 / 4, 2 / 3, 4))
+    assert tuple(report["On Time"])[1:] == pytest.approx((2 / 3, 1 / 2, 4 / 7, 4))
+    assert report["accuracy"]["f1_score"] == pytest.approx(5 / 8)
+    assert report["macro avg"]["recall"] == pytest.approx(5 / 8)
+
+
+def test_backtest_trains_on_what_was_known_before_the_quarter(spark):
+    # Made up: 30 tasks in each of three quarters, long estimates run late; ten rows of the first are loaded months later.
+    rows = []
+    for quarter, first in enumerate([datetime(2025, 1, 5), datetime(2025, 4, 5), datetime(2025, 7, 5)]):
+        for i in range(30):
+            start = first + timedelta(days=i)
+            loaded = datetime(2025, 6, 1) if quarter == 0 and i < 10 else start + timedelta(days=1)
+            features = ["x" if f in MODEL_CATEGORICAL_FEATURES else float(i if f == "Estimated_Time_Minutes" else 1) for f in MODEL_FEATURES]
+            rows.append((int(i >= 15), *features, start, loaded))
+    kinds = ", ".join(f"{f} {'string' if f in MODEL_CATEGORICAL_FEATURES else 'double'}" for f in MODEL_FEATURES)
+    tasks = spark.createDataFrame(rows, f"{LABEL_COLUMN} int, {kinds}, Task_Start_Time timestamp_ntz, loaded_at timestamp_ntz")
+    found = {r["quarter_start"].month: r for r in model_jobs.backtest(tasks).collect()}
+    assert {month: (r["train_rows"], r["test_rows"]) for month, r in found.items()} == {4: (20, 30), 7: (60, 30)}
+    assert found[7]["roc_auc"] > 0.95 and found[7]["always_delayed_f1"] == pytest.approx(2 / 3)
