@@ -3,10 +3,16 @@
 import random
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
+from statistics import median
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from workpulse.functions.stats import exact_medians
 from workpulse.operators import metrics, models
+from workpulse.operators.boosting import SubsampledBoosting
 from workpulse.plans import model_jobs
 from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES
 
@@ -110,3 +116,37 @@ def test_backtest_trains_on_what_was_known_before_the_quarter(spark):
     found = {r["quarter_start"].month: r for r in model_jobs.backtest(tasks).collect()}
     assert {month: (r["train_rows"], r["test_rows"]) for month, r in found.items()} == {4: (20, 30), 7: (60, 30)}
     assert found[7]["roc_auc"] > 0.95 and found[7]["always_delayed_f1"] == pytest.approx(2 / 3)
+
+
+def test_medians_equal_sorting_however_few_values_fit_in_a_task(spark):
+    rng = random.Random(11)
+    columns = {
+        "spread": [rng.gauss(0, 1) * 10 ** rng.randint(-5, 200) for _ in range(4000)],
+        "tied": [float(rng.choice([1, 1, 1, 2, 3])) for _ in range(4000)],
+        # The two middle values differ, and each is held by half of the rows.
+        "split": [7.0] * 2000 + [9.0] * 2000,
+        "gaps": [None if i % 3 else float(i) for i in range(4000)],
+        "nothing": [None] * 4000,
+    }
+    frame = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    want = {c: median(known) if (known := [v for v in values if v is not None]) else None for c, values in columns.items()}
+    for limit in (5, 300, 10_000):
+        assert exact_medians(frame, list(columns), sorted_values=limit) == want
+    assert exact_medians(frame.limit(0), ["tied"]) == {"tied": None}
+
+
+def test_each_boosted_tree_keeps_to_its_features(spark, workdir):
+    rng = random.Random(2)
+    points = [[rng.random() for _ in range(5)] for _ in range(600)]
+    rows = spark.createDataFrame([(p, int(p[0] + p[3] > 1)) for p in points], "point array<double>, late int")
+    rows = rows.select(array_to_vector("point").alias("features"), "late")
+    estimator = SubsampledBoosting("late", rounds=30, depth=2, step=0.3, rows=0.8, features=0.4, seed=1)
+    model = estimator.fit(rows)
+    masks = estimator.masks(5)
+    assert all(sum(mask) == 2 for mask in masks)
+    for tree, mask in zip(model.trees, masks, strict=True):
+        assert all(mask[i] for i in tree.featureImportances.indices)
+    score = lambda m: m.transform(rows).select("late", vector_to_array("probability")[1].alias("p"))
+    assert score(model).where((F.col("p") >= 0.5) == (F.col("late") == 1)).count() > 0.93 * 600
+    model.save(f"{workdir}/boosted")
+    assert score(GBTClassificationModel.load(f"{workdir}/boosted")).collect() == score(model).collect()

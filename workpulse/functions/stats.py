@@ -14,6 +14,53 @@ from workpulse.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 QUARTILES = [0.25, 0.5, 0.75]
+# Most values that one task sorts to find a median, and how closely a pass closes in on it.
+SORTED_VALUES = 50_000
+BRACKET = 0.001
+
+
+def exact_medians(df: DataFrame, columns: list[str], sorted_values: int = SORTED_VALUES) -> dict[str, float | None]:
+    """Exact median of each column, halfway between the two middle values; None for a column without values.
+
+    A pass brackets the middle row between two approximate percentiles and counts the rows below,
+    at, between and above them; the next pass looks only at the part that holds the middle row.
+    At most ``sorted_values`` values are ever sorted in one task. ``df`` is read several times and
+    should be stored.
+    """
+    value = {c: F.col(c).cast("double") for c in columns}
+    rows = df.agg(*(F.count(c).alias(c) for c in columns)).first().asDict()
+    part, left, rank = dict(value), dict(rows), {c: (rows[c] - 1) // 2 for c in columns}
+    lower: dict[str, float] = {}
+    while searched := [c for c in columns if rows[c] and c not in lower]:
+        few = [c for c in searched if left[c] <= sorted_values]
+        many = [c for c in searched if left[c] > sorted_values]
+        middle = {c: rank[c] / left[c] for c in many}
+        near = {c: [max(middle[c] - BRACKET, 0.0), min(middle[c] + BRACKET, 1.0)] for c in many}
+        found = df.agg(
+            *(F.array_sort(F.collect_list(part[c]))[rank[c]].alias(c) for c in few),
+            *(F.percentile_approx(part[c], near[c], int(10 / BRACKET)).alias(c) for c in many),
+        ).first()
+        lower |= {c: found[c] for c in few}
+        if not many:
+            continue
+        place = {}
+        for c in many:
+            low, high = (F.lit(v) for v in found[c])
+            place[c] = F.when(part[c] < low, 0).when(part[c] == low, 1).when(part[c] < high, 2).when(part[c] == high, 3).when(part[c] > high, 4)
+        counts = df.agg(*(F.array(*(F.count_if(place[c] == i) for i in range(5))).alias(c) for c in many)).first()
+        for c in many:
+            i = 0
+            while rank[c] >= counts[c][i]:
+                rank[c] -= counts[c][i]
+                i += 1
+            if i in (1, 3):
+                lower[c] = found[c][i // 2]
+            part[c], left[c] = F.when(place[c] == i, part[c]), counts[c][i]
+    if not lower:
+        return dict.fromkeys(columns)
+    above = df.agg(*(F.struct(F.count_if(value[c] <= v), F.min(F.when(value[c] > v, value[c]))).alias(c) for c, v in lower.items())).first()
+    upper = {c: v if above[c][0] > rows[c] // 2 else above[c][1] for c, v in lower.items()}
+    return {c: 0.5 * lower[c] + 0.5 * upper[c] if c in lower else None for c in columns}
 
 
 def box_statistics(df: DataFrame, group_cols: list[str], value: str, count_name: str = "tasks") -> DataFrame:

@@ -8,9 +8,7 @@ filled minutes), text columns get ``Unknown`` and times are parsed.
 Scale notes: de-duplication is the one full shuffle (hash of every column,
 with map-side partial aggregation, so a hot group of copies collapses before
 the shuffle). The four numeric-column flags and the four medians are small eager
-aggregate jobs whose results enter the plan as literals (Spark's exact
-``percentile`` keeps a value->count map, so its memory is bounded by distinct
-values, not rows).
+aggregate jobs whose results enter the plan as literals.
 """
 
 from __future__ import annotations
@@ -19,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from workpulse.functions.stats import exact_medians
 from workpulse.functions.text import delay_flag_value, is_number, parse_number, parse_time
 from workpulse.schema import CATEGORICAL_COLUMNS, LINEAGE_COLUMNS, NUMERIC_COLUMNS, TASK_COLUMNS, TIME_COLUMNS, UNKNOWN
+from workpulse.sources.sinks import stored
 
 
 def numeric_columns_as_numbers(raw: DataFrame) -> dict[str, bool]:
@@ -45,41 +45,25 @@ def drop_duplicate_rows(raw: DataFrame, as_numbers: dict[str, bool] | None = Non
     """
     if as_numbers is None:
         as_numbers = numeric_columns_as_numbers(raw)
-    keys = {}
-    for c in NUMERIC_COLUMNS:
-        if as_numbers[c]:
-            # "+ 0.0" folds -0.0 into 0.0 so equal numbers share one key.
-            keys[f"__num_{c}"] = parse_number(F.col(c)) + F.lit(0.0)
-        else:
-            keys[f"__num_{c}"] = F.col(c)
-    key_columns = [c for c in raw.columns if c not in NUMERIC_COLUMNS] + list(keys)
-    return raw.withColumns(keys).dropDuplicates(key_columns).select(*raw.columns)
-
-
-def _median_aggregates() -> list:
-    return [F.coalesce(F.median(parse_number(F.col(c))), F.lit(0.0)).alias(c) for c in NUMERIC_COLUMNS]
+    # "+ 0.0" folds -0.0 into 0.0 so equal numbers share one key.
+    numbers = {f"__num_{c}": parse_number(F.col(c)) + F.lit(0.0) for c in NUMERIC_COLUMNS if as_numbers[c]}
+    if not numbers:
+        return raw.distinct()
+    key_columns = [c for c in raw.columns if not as_numbers.get(c)] + list(numbers)
+    return raw.withColumns(numbers).dropDuplicates(key_columns).select(*raw.columns)
 
 
 def column_medians(dedup: DataFrame) -> DataFrame:
     """Fill-in value per numeric column: exact, interpolated median of the values that parse (0 if none)."""
-    parsed = dedup.select(*[parse_number(F.col(c)).alias(c) for c in NUMERIC_COLUMNS])
-    stats = parsed.agg(
-        *[F.coalesce(F.median(c), F.lit(0.0)).alias(f"m_{c}") for c in NUMERIC_COLUMNS],
-        *[F.count(c).alias(f"n_{c}") for c in NUMERIC_COLUMNS],
-    )
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").alias("median"), F.col(f"n_{c}").alias("non_missing"))
-            for c in NUMERIC_COLUMNS
-        ]
-    )
-    return stats.select(F.inline(rows))
+    counts = dedup.agg(*[F.count(parse_number(F.col(c))).alias(c) for c in NUMERIC_COLUMNS]).first()
+    rows = [(c, median, counts[c]) for c, median in fill_values(dedup).items()]
+    return dedup.sparkSession.createDataFrame(rows, "column_name string, median double, non_missing long")
 
 
 def fill_values(dedup: DataFrame) -> dict[str, float]:
-    """The four medians as numbers (one aggregate job over the de-duplicated rows)."""
-    row = dedup.agg(*_median_aggregates()).first()
-    return {c: float(row[c]) for c in NUMERIC_COLUMNS}
+    """The four medians as numbers. ``dedup`` is read several times and should be stored."""
+    medians = exact_medians(dedup.select(*[parse_number(F.col(c)).alias(c) for c in NUMERIC_COLUMNS]), NUMERIC_COLUMNS)
+    return {c: median or 0.0 for c, median in medians.items()}
 
 
 def clean_deduplicated(dedup: DataFrame, medians: dict[str, float] | None = None) -> DataFrame:
@@ -113,7 +97,7 @@ def clean_deduplicated(dedup: DataFrame, medians: dict[str, float] | None = None
 
 def clean_tasks(raw: DataFrame) -> DataFrame:
     """The clean typed task table from ``load_tasks`` output: one row per distinct raw row."""
-    return clean_deduplicated(drop_duplicate_rows(raw))
+    return clean_deduplicated(stored(drop_duplicate_rows(raw), "distinct-tasks"))
 
 
 def delay_flag_spellings(raw: DataFrame) -> DataFrame:

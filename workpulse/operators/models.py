@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from workpulse.functions.stats import exact_medians
+from workpulse.operators.boosting import SubsampledBoosting
 from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES, MODEL_NUMERIC_FEATURES
 
 SEED = 42
@@ -113,13 +115,11 @@ def feature_statistics(rows: DataFrame) -> DataFrame:
 
     Categorical: the most frequent value (smallest on ties) and the sorted
     categories after filling. Numeric: exact median, then mean and population
-    standard deviation after filling (scale 1 when 0). Two aggregate passes.
+    standard deviation after filling (scale 1 when 0).
     """
-    fills = rows.agg(
-        *[F.mode(c, True).alias(c) for c in MODEL_CATEGORICAL_FEATURES],
-        *[F.median(c).alias(c) for c in MODEL_NUMERIC_FEATURES],
-    )
-    fill = {c: fills.select(c).scalar() for c in MODEL_FEATURES}
+    modes = rows.agg(*[F.mode(c, True).alias(c) for c in MODEL_CATEGORICAL_FEATURES]).first()
+    fills = modes.asDict() | exact_medians(rows, MODEL_NUMERIC_FEATURES)
+    fill = {c: F.lit(fills[c]).cast("string" if c in MODEL_CATEGORICAL_FEATURES else "double") for c in MODEL_FEATURES}
     filled = rows.select(*[F.coalesce(F.col(c), fill[c]).alias(c) for c in MODEL_FEATURES])
     stats = filled.agg(
         *[F.array_sort(F.collect_set(c)).alias(f"cat_{c}") for c in MODEL_CATEGORICAL_FEATURES],
@@ -143,7 +143,7 @@ def feature_statistics(rows: DataFrame) -> DataFrame:
             F.lit(c).alias("feature"),
             F.lit("numeric").alias("kind"),
             null_text.alias("fill_text"),
-            fill[c].cast("double").alias("fill_number"),
+            fill[c].alias("fill_number"),
             F.col(f"mean_{c}").alias("mean"),
             F.when(F.coalesce(F.col(f"sd_{c}"), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col(f"sd_{c}")).alias("scale"),
             F.lit(None).cast("array<string>").alias("categories"),
@@ -216,9 +216,7 @@ def candidate_classifiers(train_rows: int, include_subsampled: bool = False) ->
         "gradient_boosting": GBTClassifier(labelCol=label, maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic", seed=SEED),
     }
     if include_subsampled:
-        models["subsampled_boosting"] = GBTClassifier(
-            labelCol=label, maxIter=250, maxDepth=4, stepSize=0.08, subsamplingRate=0.9, featureSubsetStrategy="0.9", lossType="logistic", seed=SEED
-        )
+        models["subsampled_boosting"] = SubsampledBoosting(label, rounds=250, depth=4, step=0.08, rows=0.9, features=0.9, seed=SEED)
     return models
 
 

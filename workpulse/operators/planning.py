@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workpulse.functions.stats import clip01
+from workpulse.functions.stats import clip01, exact_medians
 from workpulse.schema import EMPLOYEE_SUMMARY_COLUMNS, UNKNOWN
 from workpulse.sources.sinks import stored
 
@@ -48,12 +48,12 @@ Scorer = Callable[[DataFrame], Column]
 def employee_summary(eng: DataFrame) -> DataFrame:
     """Per employee over all history: means, task count, primary department, cost rate and current load.
 
-    One aggregate; the primary department is the deterministic mode (the
+    One aggregate, stored; the primary department is the deterministic mode (the
     smallest text on ties). When an employee's mean actual time is 0, the
     cost rate falls back to the median employee cost over max(median task
     minutes, 1).
     """
-    g = eng.groupBy("Assigned_Employee_ID").agg(
+    profiles = eng.groupBy("Assigned_Employee_ID").agg(
         F.avg("Employee_Workload").alias("Average_Workload"),
         F.avg("Actual_Time_Minutes").alias("Average_Actual_Task_Time"),
         F.avg("Is_Delayed_Binary").alias("Employee_Delay_Rate"),
@@ -61,9 +61,12 @@ def employee_summary(eng: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Historical_Task_Count"),
         F.coalesce(F.mode("Department", True), F.lit(UNKNOWN)).alias("Primary_Department"),
     )
-    median_cost = g.agg(F.median("Average_Cost_Per_Task")).scalar()
-    median_minutes = eng.agg(F.median("Actual_Time_Minutes")).scalar()
-    fallback = median_cost / F.greatest(median_minutes, F.lit(1.0))
+    g = stored(profiles, "employee-profiles")
+    fallback = F.lit(None).cast("double")
+    if not g.where(F.col("Average_Actual_Task_Time") == 0).isEmpty():
+        median_cost = exact_medians(g, ["Average_Cost_Per_Task"])["Average_Cost_Per_Task"]
+        median_minutes = exact_medians(eng, ["Actual_Time_Minutes"])["Actual_Time_Minutes"]
+        fallback = F.lit(median_cost) / F.lit(max(median_minutes, 1.0))
     rate = F.when(F.col("Average_Actual_Task_Time") == 0, fallback).otherwise(
         F.try_divide(F.col("Average_Cost_Per_Task"), F.col("Average_Actual_Task_Time"))
     )
