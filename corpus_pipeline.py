@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workpulse.llm.decontamination import contamination
 from workpulse.llm.mixing import mix_sources, source_rates
@@ -32,23 +33,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Null and empty texts and rows without ``doc_id`` stay; of rows that repeat one, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(saved(found.select("doc_id"), "contaminated-ids"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark.
+
+    Rows are judged by their ``doc_id``, repeated ones together; each row without one is judged
+    by its own text. Null and empty texts stay.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = contamination(docs.select(key.alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    packed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return packed.join(saved(found.select(F.col("doc_id").alias("key")), "contaminated-ids"), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents at the rates of their sources and shuffle them."""
+    """Repeat documents at the rates of their sources and shuffle them; null sources count as one."""
     return mix_sources(docs, source_rates(docs)).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the mixture into ``SHARDS`` shards of equal bytes."""
+    """Cut the mixture into ``SHARDS`` shards of equal bytes; every row stays, odd ones included."""
     return write_order(docs, SHARDS)
 
 

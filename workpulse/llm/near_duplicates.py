@@ -7,8 +7,8 @@
    two sketches estimate a high similarity closely.
 3. Buckets are cut into blocks of bounded size. Inside a block, three disjoint spanning forests
    of the most similar pairs are proposed, so every possible split of the block has its best
-   pairs tested, but never all pairs of a group. Blocks of one bucket share hubs: the most
-   central set of every block.
+   pairs tested, but never all pairs of a group. The most central sets of a bucket's blocks are
+   its hubs. They form blocks of their own, level by level, until one block holds them all.
 4. Proposed pairs are confirmed on their full shingle sets and linked sets form components.
 5. Sets that are still in different components, though a sketch or a crowded bucket leaves
    open whether they are similar, are compared exactly: two similar sets share one of their
@@ -19,6 +19,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from workpulse.functions.shipping import ship_by_value
-from workpulse.llm.tables import read_table, saved
+from workpulse.llm.tables import mark_possible_members, read_table, saved
 
 ship_by_value(__name__)
 
@@ -195,6 +196,14 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(members: DataFrame, level: int) -> DataFrame:
+    """Deal the ``record`` of each bucket's ``sets`` members into blocks of about ``BLOCK_SETS``."""
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
+    block = F.pmod(F.xxhash64("record", "bucket", F.lit(level)), blocks)
+    dealt = members.select("bucket", blocks.alias("blocks"), block.alias("block"), "record").groupBy("bucket", "blocks", "block")
+    return saved(dealt.agg(F.collect_list("record").alias("records")), "sketch-blocks")
+
+
 def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a`` < ``b`` of similar sets, for classes with ``id``, ``bands`` and ``sketch``.
 
@@ -203,12 +212,9 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     members = classes.select("id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
-    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
-    placed = members.join(crowded, "bucket").select("id", "bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("id", "bucket"), blocks).alias("block"))
     record = F.concat(F.unhex(F.lpad(F.hex("id"), 16, "0")), F.col("sketch")).alias("record")
-    grouped = saved(
-        placed.join(classes.select("id", record), "id").groupBy("bucket", "blocks", "block").agg(F.collect_list("record").alias("records")), "sketch-blocks"
-    )
+    placed = members.join(crowded, "bucket").join(classes.select("id", record), "id").select("bucket", "sets", "record")
+    grouped = _blocks(placed, level=0)
 
     @pandas_udf("binary")
     def central(blocks: pd.Series) -> pd.Series:
@@ -226,12 +232,15 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     def members_of(blocks: pd.Series) -> pd.Series:
         return pd.Series([unpack(list(records))[0] for records in blocks])
 
-    hubs = grouped.where("blocks > 1").select("bucket", central("records").alias("hub")).groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
-    single = grouped.where("blocks = 1").select("bucket", "blocks", "records")
-    shared = grouped.where("blocks > 1").join(hubs, "bucket").select("bucket", "blocks", F.concat("records", "hubs").alias("records"))
-    proposed = saved(single.unionByName(shared).select("bucket", "blocks", weighed("records").alias("found")).select("bucket", "blocks", "found.*"), "weighed-blocks")
+    levels = [grouped]
+    while not (split := levels[-1].where("blocks > 1")).isEmpty():
+        hubs = split.select("bucket", F.col("blocks").alias("sets"), central("records").alias("record"))
+        levels.append(_blocks(hubs, level=len(levels)))
+    # Pairs that a level of hubs leaves out are in the crowded buckets' families already.
+    whole = [blocks.select("bucket", "records", (F.col("blocks") == 1 if depth == 0 else F.lit(False)).alias("whole")) for depth, blocks in enumerate(levels)]
+    proposed = saved(reduce(DataFrame.unionByName, whole).select("bucket", "whole", weighed("records").alias("found")).select("bucket", "whole", "found.*"), "weighed-blocks")
     pairs = proposed.select(F.explode("pairs").alias("pair")).select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct()
-    within = proposed.where("blocks = 1").select("bucket", F.explode("left_out").alias("ids")).select(F.xxhash64("bucket", F.col("ids")[0]).alias("family"), F.explode("ids").alias("id"))
+    within = proposed.where("whole").select("bucket", F.explode("left_out").alias("ids")).select(F.xxhash64("bucket", F.col("ids")[0]).alias("family"), F.explode("ids").alias("id"))
     across = grouped.where("blocks > 1").select(F.col("bucket").alias("family"), F.explode(members_of("records")).alias("id"))
     return pairs, within.unionByName(across)
 
@@ -312,9 +321,14 @@ def pairs_by_rare_shingles(undecided: DataFrame, sets: DataFrame, percent: int =
     listed = listed.join(undecided, "doc_id").select("shingle", "doc_id", "component", "size", (F.col("size") - F.col("place")).alias("left"))
     listed = saved(listed, "rare-shingles")
     # Sets of a shingle's largest component need no comparison with one another.
-    parts = listed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
-    largest = parts.groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    shared = saved(listed.join(largest, "shingle").withColumn("inner", F.col("component") == F.col("largest.component")).drop("largest", "parts"), "shared-shingles")
+    parts = listed.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.max("left").alias("most_left"), F.min("size").alias("least_size"))
+    largest = parts.groupBy("shingle").agg(
+        F.max(F.struct("sets", "component")).alias("largest"), F.count("*").alias("parts"), F.max("most_left").alias("most_left"), F.min("least_size").alias("least_size")
+    )
+    # Most sets of a family just below the threshold cannot reach it even with the shingle's best partner.
+    hopeful = F.expr(f"{100 + percent} * least(left, most_left) >= {percent} * (size + least_size)")
+    shared = listed.join(largest.where("parts > 1"), "shingle").where(hopeful).withColumn("inner", F.col("component") == F.col("largest.component"))
+    shared = saved(shared.drop("largest", "parts", "most_left", "least_size"), "shared-shingles")
     x, y = shared.where("not inner").alias("x"), shared.alias("y")
     reachable = F.expr(f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.size + y.size)")
     met = x.join(y, F.expr("x.shingle = y.shingle and x.component <> y.component and (y.inner or x.doc_id < y.doc_id)") & reachable)
@@ -326,11 +340,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
 
     ``component_id`` is the smallest ``doc_id`` that links reach, or the row's own. Null, empty
     and wordless texts are linked with nothing. Rows that repeat a ``doc_id`` should repeat its
-    text too and get equal results. Only ``doc_id`` and ``text`` are read.
+    text too and get equal results. A row without ``doc_id`` joins the group of an equal text,
+    but links nothing itself. Only ``doc_id`` and ``text`` are read.
     """
     marked = saved(fingerprints(documents), "fingerprints")
     smallest = F.min(F.struct("doc_id", "bands", "sketch")).alias("least")
-    classes = saved(marked.where("set_key is not null").groupBy("set_key").agg(smallest).select("set_key", F.col("least.doc_id").alias("id"), "least.bands", "least.sketch"), "shingle-sets")
+    classes = saved(marked.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(smallest).select("set_key", F.col("least.doc_id").alias("id"), "least.bands", "least.sketch"), "shingle-sets")
     proposed, unfinished = candidate_pairs(classes)
     pairs = saved(proposed, "candidate-pairs")
     paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
@@ -348,11 +363,21 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and which one of each group stays?"""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
-    """Keep one document of each near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(documents, percent)
-    kept = saved(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows without ``doc_id`` all stay, since no id
+    tells which of them to drop, and so do null and empty texts. Only rows whose id is dropped or
+    repeated, and few others, are shuffled.
+    """
+    groups = saved(near_duplicate_groups(documents, percent).where("doc_id is not null").select("doc_id", "component_id"), "duplicate-groups")
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful = saved(dropped.unionByName(repeated).distinct(), "doubtful-ids")
+    packed = mark_possible_members(documents.select("doc_id", F.struct(*documents.columns).alias("row")), doubtful)
+    clear = F.col("doc_id").isNull() | ~F.col("possible")
+    settled = packed.where(~clear).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return packed.where(clear).select("row.*").unionByName(settled.select("row.*"))
