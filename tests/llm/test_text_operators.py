@@ -88,6 +88,17 @@ def test_grammar_scales_clauses():
     assert toxicity.clause_weights("they said he is not an idiot", model) == [pytest.approx(4 * 0.6 * 0.6)]
 
 
+def test_word_order_decides_what_a_clause_means():
+    weight = lambda clause: sum(toxicity.clause_weights(clause, toxicity.ToxicityModel(words={"idiot": 4.0}, stems={})))
+    # Made-up clauses: negation and report act on what follows, an address on its neighbourhood.
+    assert weight("he is not an idiot") < weight("an idiot he is not") == 4.0
+    assert weight("she said what an idiot") < weight("what an idiot she said") == 4.0
+    assert weight("you idiot") == weight("idiot you") == weight("you idiot you") == pytest.approx(6.0)
+    assert weight("you came in and then saw an idiot") == 4.0
+    assert weight("i kill the process") == 0
+    assert weight("i do not kill you") < weight("i kill you") == pytest.approx(1.5)
+
+
 def test_toxicity_learns_unknown_words_and_scores_odd_rows(spark):
     # Made-up insults that no list holds; every fourth text has some of them.
     draw = random.Random(3)

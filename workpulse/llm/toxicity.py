@@ -1,11 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Five small transducers each read the word classes of a clause and remember one fact: was
-there an insult, a threat, an address to a person, a negation, a reporting verb. They are
-composed into one machine, so a clause is read once. The state it ends in says how its
-hostile words were meant and scales their weight: an insult aimed at "you" counts more than
-one that is negated or quoted. A document's score follows from its matched clauses, not from
-isolated words.
+Five small transducers read the word classes of a clause in order. A negation weakens the
+hostile words that follow it closely, a reporting verb all that follow it in the clause. An
+insult counts more when a person is addressed close to it, on either side, and a threatening
+verb counts only then. The transducers are composed into one machine, so a clause is read once.
+A document's score follows from its matched clauses, not from isolated words.
 
 The insult vocabulary and its weights are learned from labelled texts, as whole words and as
 word beginnings, which covers inflected and compounded forms in any language.
@@ -41,33 +40,58 @@ TARGETS = frozenset("you your yours du dich dir dein deine ihr euch tu toi ton t
 NEGATIONS = frozenset("not no never nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says wrote quoted claimed reported sagte schrieb zitierte dit écrit rapporté dijo escribió citó".split())
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = FACTS = range(5)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = CLASSES = range(6)
+CLASS_OF = dict.fromkeys(REPORTS, REPORT) | dict.fromkeys(NEGATIONS, NEGATION) | dict.fromkeys(TARGETS, TARGET)
 THREAT_WEIGHT = 1.0
-#: Factor on the weight of a clause's hostile words for each fact that the clause also states.
-FACTORS = {TARGET: 1.5, NEGATION: 0.6, REPORT: 0.6}
+NEGATED, REPORTED, ADDRESSED = 0.6, 0.6, 1.5
+#: Words that a negation, a target or a hostile word still acts on.
+REACH = 4
 
 LABELLED_SAMPLE = 10_000
 LEAST_TEXTS = 5
 LEAST_LOG_ODDS = 3.0
-LARGEST_LEXICON = 20_000
 
 
-def compose_facts() -> tuple[dict[tuple[int, int], int], list[float]]:
-    """Compose one two-state transducer per fact into a machine over their joint states.
-
-    Returns the transitions (state, word class) -> state and the factor of each final state.
-    """
-    states = list(product((0, 1), repeat=len(FACTS)))
-    number = {state: i for i, state in enumerate(states)}
+def countdown(opened_by: int, closed_by: tuple[int, ...] = ()) -> dict[tuple[int, int], int]:
+    """A transducer that remembers for ``REACH`` words that it read the class ``opened_by``."""
     moves = {}
-    for state in states:
-        for fact in FACTS:
-            moves[number[state], fact] = number[state[:fact] + (1,) + state[fact + 1 :]]
-    factors = [math.prod(f for fact, f in FACTORS.items() if state[fact]) if state[INSULT] or state[THREAT] else 0.0 for state in states]
-    return moves, factors
+    for left, read in product(range(REACH + 1), CLASSES):
+        moves[left, read] = REACH if read == opened_by else 0 if read in closed_by else max(left - 1, 0)
+    return moves
 
 
-MOVES, STATE_FACTORS = compose_facts()
+def compose_grammar() -> tuple[dict[tuple[int, int], tuple[int, float, float]], dict[int, float]]:
+    """Compose the five transducers: (state, word class) -> (state, now, again).
+
+    ``now`` scales the weight of the word itself. ``again`` is the further share of the last
+    hostile word's weight that an address behind it adds. State 0 begins a clause. The second
+    result says by state how far negation and report leave a hostile word's weight standing.
+    """
+    insult = countdown(INSULT, closed_by=(THREAT, TARGET))
+    threat = countdown(THREAT, closed_by=(INSULT, TARGET))
+    target, negation = countdown(TARGET), countdown(NEGATION)
+    report = {(seen, read): int(seen or read == REPORT) for seen in (0, 1) for read in CLASSES}
+    parts = (insult, threat, target, negation, report)
+    number = {(0,) * len(parts): 0}
+    moves, meant_in, queue = {}, {}, [(0,) * len(parts)]
+    for state in queue:
+        open_insult, open_threat, addressed, negated, reported = state
+        meant = meant_in[number[state]] = (NEGATED if negated else 1.0) * (REPORTED if reported else 1.0)
+        for read in CLASSES:
+            reached = tuple(part[at, read] for part, at in zip(parts, state))
+            # A hostile word that was already bound to the person before it is not bound again.
+            if addressed and read in (INSULT, THREAT):
+                reached = (0, 0, *reached[2:])
+            if reached not in number:
+                number[reached] = len(number)
+                queue.append(reached)
+            now = {INSULT: meant * (ADDRESSED if addressed else 1.0), THREAT: meant * ADDRESSED if addressed else 0.0}.get(read, 0.0)
+            again = 0.0 if read != TARGET else ADDRESSED if open_threat else ADDRESSED - 1 if open_insult else 0.0
+            moves[number[state], read] = number[reached], now, again
+    return moves, meant_in
+
+
+GRAMMAR, MEANT = compose_grammar()
 
 
 @dataclass(frozen=True)
@@ -94,20 +118,23 @@ def clause_weights(text: str, model: ToxicityModel) -> list[float]:
         return []
     matched = []
     for clause in CLAUSE_END.split(lowered):
-        state, mass = 0, 0.0
-        for word in WORD.findall(clause):
+        words = WORD.findall(clause)
+        if hostile.keys().isdisjoint(words):
+            continue
+        state, mass, last = 0, 0.0, 0.0
+        for word in words:
+            weight = 0.0
             if word in hostile:
                 weight = hostile[word]
-                state = MOVES[state, INSULT if weight else THREAT]
-                mass += weight or THREAT_WEIGHT
-            elif word in TARGETS:
-                state = MOVES[state, TARGET]
-            elif word in NEGATIONS:
-                state = MOVES[state, NEGATION]
-            elif word in REPORTS:
-                state = MOVES[state, REPORT]
-        if STATE_FACTORS[state]:
-            matched.append(mass * STATE_FACTORS[state])
+                read = INSULT if weight else THREAT
+                weight = weight or THREAT_WEIGHT
+                last = weight * MEANT[state]
+            else:
+                read = CLASS_OF.get(word, OTHER)
+            state, now, again = GRAMMAR[state, read]
+            mass += weight * now + last * again
+        if mass:
+            matched.append(mass)
     return matched
 
 
@@ -121,7 +148,8 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], dict[str, floa
     """Words and word beginnings that mark toxic texts, with their log-odds.
 
     ``labelled`` has ``text`` and ``toxic``. Counts are texts, not occurrences, and are summed
-    inside each partition before the shuffle.
+    inside each batch before the shuffle. The sample of labelled texts bounds the lexicon, as
+    every term must occur in ``LEAST_TEXTS`` of its toxic ones.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,8 +172,6 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], dict[str, floa
         .where(F.col("toxic") >= LEAST_TEXTS)
         .withColumn("weight", log_odds)
         .where(F.col("weight") >= LEAST_LOG_ODDS)
-        .orderBy(F.desc("weight"), F.desc("toxic"), "term")
-        .limit(LARGEST_LEXICON)
         .collect()
     )
     words = {r.term[1:]: r.weight for r in terms if r.term.startswith("=")}
