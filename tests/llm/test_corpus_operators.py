@@ -189,3 +189,12 @@ def test_write_order_keeps_every_row(corpus):
     assert written.columns == [*corpus.columns, "shard"]
     assert written.drop("shard").exceptAll(doubled).count() == 0 and written.count() == doubled.count()
     assert sharding.write_order(corpus.where("false"), 4).count() == 0
+
+
+def test_writing_tasks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_BYTES", 4_000)
+    documents = spark.createDataFrame([(i, "z" * 99, "s") for i in range(4000)], SCHEMA)
+    written = sharding.write_order(documents, 2).withColumn("task", F.spark_partition_id())
+    assert written.rdd.getNumPartitions() == 100
+    assert written.groupBy("task").count().agg(F.max("count")).first()[0] < 4000 / 8
+    assert {r["count"] for r in written.groupBy("shard").count().collect()} <= set(range(1990, 2011))

@@ -7,7 +7,8 @@ until every splitter is within tolerance. The driver sees one row per step, neve
 the table. The rows then move once.
 
 Each shard is made of ``CELLS_PER_SHARD`` consecutive key ranges of equal bytes, so numbering
-and writing a shard is the work of many tasks.
+and writing a shard is the work of many tasks. Where whole rows move, these cells are cut
+further by the corpus's size, so that a task writes about ``TASK_BYTES``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ REFINE_BITS = 8
 FIRST_BITS = KEY_BITS - 6 * REFINE_BITS
 CELLS_PER_SHARD = 32
 TOLERANCE = 0.0005
+TASK_BYTES = 2**29
 
 
 def spread_key(*columns: str | Column) -> Column:
@@ -127,6 +129,11 @@ def text_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def writing_tasks(total_bytes: int) -> int:
+    """Tasks that share ``total_bytes`` at about ``TASK_BYTES`` each."""
+    return max(1, -(-total_bytes // TASK_BYTES))
+
+
 def write_order(documents: DataFrame, shards: int, text: str = "text") -> DataFrame:
     """Documents with a ``shard`` column, moved once so that each shard lies in sorted cells.
 
@@ -136,8 +143,12 @@ def write_order(documents: DataFrame, shards: int, text: str = "text") -> DataFr
     """
     names = [c for c in documents.columns if c != "shard"]
     packed = documents.select(F.struct(*names).alias("row"), spread_key(*names).alias("key"), text_bytes(F.col(text)).alias("size"))
-    splitters = plan_cells(saved(packed.select("key", "size"), "shard-keys"), shards)
-    cells = packed.withColumn("cell", part_of(splitters)).repartition("cell").sortWithinPartitions("cell", "key")
+    keys = saved(packed.select("key", "size"), "shard-keys")
+    tasks = writing_tasks(keys.agg(F.sum("size")).first()[0] or 0)
+    # Keys are hashes, so steps of equal width cut a cell into nearly equal bytes.
+    step = F.floor(F.col("key") / F.lit(2.0**KEY_BITS / tasks))
+    partitions = max(tasks, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cells = packed.withColumn("cell", part_of(plan_cells(keys, shards))).repartition(partitions, "cell", step).sortWithinPartitions("cell", "key")
     return cells.select("row.*", F.floor(F.col("cell") / CELLS_PER_SHARD).cast("int").alias("shard"))
 
 
