@@ -120,6 +120,31 @@ def test_few_vectors_are_all_neighbours(spark):
     assert nearest_neighbours.nearest_neighbours(table.where("false"), F.lit(True)).isEmpty()
 
 
+def test_queries_travel_only_to_blocks_that_they_visit(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "BLOCK_VECTORS", 100)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2000, 8))
+    tree = nearest_neighbours.fit_tree(nearest_neighbours.unit_rows(vectors))
+    leaf = tree.leaf_of(nearest_neighbours.unit_rows(vectors))
+    # Half of the vectors lie in one leaf, which needs several blocks.
+    leaf[:1000] = leaf[0]
+    leaves = nearest_neighbours.blocks_of_leaves(spark.createDataFrame([(int(n),) for n in leaf], "leaf int"), 8)
+    probes = spark.createDataFrame([(i, vectors[i].tolist()) for i in range(40)], "probe long, vector array<double>")
+    sent = defaultdict(list)
+    for r in nearest_neighbours.routed(probes, tree, 3, leaves).collect():
+        sent[r["probe"]].append((r["block"], r["visits"]))
+    blocks = {n: set(range(first, first + count)) for n, first, count in zip(leaves["leaf"], leaves["first"], leaves["blocks"])}
+    for i, unit in enumerate(nearest_neighbours.unit_rows(vectors[:40])):
+        bins = [n for n, _ in zip(tree.best_bins(unit), range(3))]
+        expected = {b: {n for n in bins if b in blocks.get(n, ())} for n in bins for b in blocks.get(n, ())}
+        assert len(sent[i]) == len(expected) and {b: set(v) for b, v in sent[i]} == expected
+
+
+def test_large_tables_have_larger_blocks():
+    sizes = [nearest_neighbours.block_size(n, 64) for n in (10**4, 4 * 10**6, 10**9)]
+    assert sizes == [nearest_neighbours.BLOCK_VECTORS, 62_500, 131_072]
+
+
 def phrases_by_force(rows, least, most):
     """The expected collocations of ``(lang, text)`` rows by counting every phrase."""
     counts = defaultdict(Counter)

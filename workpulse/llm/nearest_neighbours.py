@@ -5,7 +5,7 @@ search visits a query's leaves best bin first: a priority queue holds the branch
 ordered by the similarity of their centres. How many leaves to visit is calibrated: some
 queries are compared with all vectors, and visits widen until they hold the wanted share of the
 true neighbours. Leaves are searched in blocks of bounded size, so a crowded leaf is shared by
-many tasks.
+many tasks, and a query is sent to the blocks that it visits.
 
 Equal vectors are filed once with their smallest ids, since no more of them can be among the
 nearest. Vectors that are null, zero or hold null or non-finite components take no part; all
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import islice
 
 import numpy as np
@@ -38,8 +38,12 @@ BRANCHES = 8
 LLOYD_ROUNDS = 12
 CALIBRATION_QUERIES = 200
 LEAST_RECALL = 0.95
+# A block has at least this many vectors; large tables have about ``BLOCKS`` blocks while one holds no more than ``BLOCK_NUMBERS`` numbers.
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCKS = 64
+BLOCK_NUMBERS = 2**23
+ROUTED_TOGETHER = 256
+ROUGH_SCORES = 2**23
 
 
 @dataclass(frozen=True)
@@ -148,86 +152,144 @@ def file_vectors(rows: DataFrame, tree: Tree) -> DataFrame:
     return saved(rows.mapInArrow(place, f"{_ddl(rows)}, leaf int"), "filed-vectors")
 
 
-def blocks_of_leaves(filed: DataFrame, size: int) -> pd.DataFrame:
+def block_size(vectors: int, width: int) -> int:
+    """How many vectors share a block: more in a large table, as every block that a query visits receives a copy of it.
+
+    A block stays small enough for the memory of one task.
+    """
+    return max(BLOCK_VECTORS, min(vectors // BLOCKS, BLOCK_NUMBERS // width))
+
+
+def blocks_of_leaves(filed: DataFrame, width: int) -> pd.DataFrame:
     """For each leaf its ``first`` block and how many ``blocks`` it has.
 
-    Neighbouring leaves share a block of about ``size`` rows; a larger leaf has several of its own.
+    Neighbouring leaves share a block; a larger leaf has several of its own.
     """
     leaves = filed.groupBy("leaf").count().toPandas().sort_values("leaf", ignore_index=True)
+    size = block_size(int(leaves["count"].sum()), width)
     leaves["blocks"] = -(-leaves["count"] // size)
     crowded = leaves["blocks"] > 1
     leaves["first"] = leaves["count"].where(~crowded, 0).cumsum() // size + leaves["blocks"].where(crowded, 0).cumsum().shift(fill_value=0) + crowded.cumsum()
     return leaves
 
 
-def in_blocks(filed: DataFrame, leaves: pd.DataFrame, *columns: str) -> DataFrame:
-    """The rows of each block gathered in one array ``rows``."""
-    # One row per leaf of the tree, whose size the sample bounds.
-    numbered = filed.join(F.broadcast(filed.sparkSession.createDataFrame(leaves[["leaf", "first", "blocks"]])), "leaf")
-    block = F.col("first") + F.pmod(F.xxhash64("vector"), "blocks")
-    return numbered.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*columns)).alias("rows"))
-
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + count[i] - 1`` of every ``i``, one after another."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
-def search(filed: DataFrame, probes: DataFrame, tree: Tree, visits: int, keep: int) -> DataFrame:
-    """The ``keep`` nearest ids of each probe in its ``visits`` most promising leaves: ``probe, leaf, vec_id, score``.
 
-    Probes of neighbouring leaves travel together to every block that one of them visits.
-    """
-    leaves = blocks_of_leaves(filed, BLOCK_VECTORS)
-    blocks_at = {leaf: range(first, first + count) for leaf, first, count in zip(leaves["leaf"], leaves["first"], leaves["blocks"])}
+def routed(probes: DataFrame, tree: Tree, visits: int, leaves: pd.DataFrame) -> DataFrame:
+    """Each probe once per block that it visits, with the leaves ``visits`` that it visits there."""
+    first, blocks = np.zeros(len(tree.width), np.int64), np.zeros(len(tree.width), np.int64)
+    first[leaves["leaf"]], blocks[leaves["leaf"]] = leaves["first"], leaves["blocks"]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                asked = batch["rows"].slice(row, 1).flatten()
-                bins = [list(islice(tree.best_bins(unit), visits)) for unit in unit_rows(_matrix(asked.field("vector")))]
-                here = sorted({block for leaf in set().union(*bins) for block in blocks_at.get(leaf, ())})
-                questions = pa.StructArray.from_arrays([asked.field("probe"), asked.field("vector"), pa.array(bins, pa.list_(pa.int32()))], ["probe", "vector", "visits"])
-                for block in here:
-                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, len(questions)], questions)], ["block", "asked"])
+            for start in range(0, batch.num_rows, ROUTED_TOGETHER):
+                asked = batch.slice(start, ROUTED_TOGETHER)
+                bins = [np.fromiter(islice(tree.best_bins(unit), visits), np.int64) for unit in unit_rows(_matrix(asked["vector"]))]
+                row, leaf = np.repeat(np.arange(len(bins)), [len(b) for b in bins]), np.concatenate(bins)
+                block, row, leaf = _ranges(first[leaf], blocks[leaf]), np.repeat(row, blocks[leaf]), np.repeat(leaf, blocks[leaf])
+                order = np.lexsort((block, row))
+                block, row, leaf = block[order], row[order], leaf[order]
+                new = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (row[1:] != row[:-1])][: len(row)])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[new, len(row)], pa.int32()), pa.array(leaf, pa.int32()))
+                sent = asked.take(pa.array(row[new]))
+                yield pa.RecordBatch.from_arrays([pa.array(block[new]), sent["probe"], sent["vector"], lists], ["block", "probe", "vector", "visits"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield nearest_in_block(batch["rows"].slice(row, 1).flatten(), batch["asked"].slice(row, 1).flatten(), keep)
-
-    groups = in_blocks(probes, blocks_of_leaves(probes, BLOCK_QUERIES), "probe", "vector")
     vector = probes.schema["vector"].dataType.simpleString()
-    asked = groups.select("rows").mapInArrow(route, f"block long, asked array<struct<probe: long, vector: {vector}, visits: array<int>>>")
-    both = in_blocks(filed, leaves, "leaf", "vector", "ids").join(asked, "block")
-    return both.select("rows", "asked").mapInArrow(compare, "probe long, leaf int, vec_id long, score double")
+    # Probes are few bytes but much work, and so small a table would be read by one or two tasks.
+    spread = probes.select("probe", "vector").repartition(4 * probes.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(route, f"block long, probe long, vector {vector}, visits array<int>")
 
 
-def nearest_in_block(filed: pa.StructArray, asked: pa.StructArray, keep: int) -> pa.RecordBatch:
-    """Compare some probes with the vectors of the leaves that they visit.
+def search(filed: DataFrame, probes: DataFrame, tree: Tree, visits: int, keep: int) -> DataFrame:
+    """The ``keep`` nearest ids of each probe in its ``visits`` most promising leaves: ``probe, leaf, vec_id, score``.
 
-    Matrix products find who can be among the nearest; their scores are then computed row by row,
-    so that equal vectors score equally whatever stands beside them.
+    A task reads the vectors of a block, then compares the probes that visit it as they arrive.
     """
-    order = np.argsort(filed.field("leaf").to_numpy(), kind="stable")
-    filed = filed.take(pa.array(order))
-    vectors, ids, leaf = _matrix(filed.field("vector")), filed.field("ids"), filed.field("leaf").to_numpy()
-    first_id, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    questions, visits = _matrix(asked.field("vector")), asked.field("visits")
-    visitor = np.repeat(np.arange(len(questions)), np.diff(visits.offsets.to_numpy()))
-    visited = visits.flatten().to_numpy()
-    units, rough = vectors / norms[:, None], np.full((len(questions), len(vectors)), -np.inf)
-    for one in np.unique(leaf):
-        rows, (start, end) = visitor[visited == one], np.searchsorted(leaf, [one, one + 1])
-        rough[rows, start:end] = questions[rows] @ units[start:end].T
-    found = []
-    for i, question in enumerate(questions):
-        norm = np.sqrt(question @ question)
-        least = np.partition(rough[i], -keep)[-keep] if len(vectors) > keep else -np.inf
-        near = np.flatnonzero((rough[i] >= least - 1e-9 * norm) & np.isfinite(rough[i]))
-        score = np.einsum("ij,ij->i", vectors[near], np.broadcast_to(question, (len(near), len(question)))) / (norms[near] * norm)
-        copies = first_id[near + 1] - first_id[near]
-        names = np.concatenate([all_ids[:0], *(all_ids[first_id[n] : first_id[n + 1]] for n in near)])
-        score, home = np.repeat(score, copies), np.repeat(leaf[near], copies)
-        best = np.lexsort((names, -score))[:keep]
-        found.append((np.full(len(best), asked.field("probe")[i].as_py()), home[best], names[best], score[best]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["probe", "leaf", "vec_id", "score"])
+    leaves = blocks_of_leaves(filed, tree.centres.shape[1])
+    # One row per leaf of the tree, whose size the sample bounds.
+    numbered = filed.join(F.broadcast(filed.sparkSession.createDataFrame(leaves[["leaf", "first", "blocks"]])), "leaf")
+    block = (F.col("first") + F.pmod(F.xxhash64("vector"), "blocks")).alias("block")
+    both = numbered.select(block, "leaf", "vector", "ids").unionByName(routed(probes, tree, visits, leaves), allowMissingColumns=True)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, here = None, [], None
+        for batch in batches:
+            number, asks = batch["block"].to_numpy(), batch["probe"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.r_[True, (number[1:] != number[:-1]) | (asks[1:] != asks[:-1])][: len(number)])
+            for start, end in zip(cuts, np.r_[cuts[1:], len(number)]):
+                rows = batch.slice(start, end - start)
+                if number[start] != current:
+                    current, parts, here = number[start], [], None
+                if not asks[start]:
+                    parts.append(Block.of(rows))
+                    continue
+                if here is None:
+                    here, parts = Block.joined(parts), []
+                yield from here.nearest(rows, keep)
+
+    # Vectors come before probes, which have no leaf.
+    dealt = both.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("leaf"))
+    return dealt.mapInArrow(compare, "probe long, leaf int, vec_id long, score double")
+
+
+@dataclass(frozen=True)
+class Block:
+    """Vectors in the order of their leaves; each has ``copies`` of the ``ids``, which follow one another."""
+
+    leaf: np.ndarray
+    vectors: np.ndarray
+    units: np.ndarray
+    copies: np.ndarray
+    ids: np.ndarray
+
+    @staticmethod
+    def of(rows: pa.RecordBatch) -> Block:
+        values = rows["vector"].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        copies = rows["ids"].value_lengths().to_numpy().astype(np.int64)
+        units = unit_rows(values.astype(np.float64)).astype(np.float32)
+        return Block(rows["leaf"].to_numpy().copy(), values.copy(), units, copies, rows["ids"].flatten().to_numpy().copy())
+
+    @staticmethod
+    def joined(parts: list[Block]) -> Block:
+        return Block(*(np.concatenate([getattr(part, f.name) for part in parts]) for f in fields(Block)))
+
+    def nearest(self, asked: pa.RecordBatch, keep: int) -> Iterator[pa.RecordBatch]:
+        """The ``keep`` nearest ids of each probe among the leaves that it visits.
+
+        Products of single-precision units find who can be among the nearest; their scores are
+        then computed row by row in double precision, so that equal vectors score equally
+        whatever stands beside them.
+        """
+        first_id = np.cumsum(self.copies) - self.copies
+        # Twice the most that rounding can change a product.
+        slack = 2 * self.units.shape[1] * np.finfo(np.float32).eps
+        together = max(1, ROUGH_SCORES // len(self.leaf))
+        for start in range(0, asked.num_rows, together):
+            some = asked.slice(start, together)
+            questions = _matrix(some["vector"])
+            units, rough = unit_rows(questions).astype(np.float32), np.full((len(questions), len(self.leaf)), -np.inf, np.float32)
+            visitor, visited = np.repeat(np.arange(len(questions)), some["visits"].value_lengths().to_numpy()), some["visits"].flatten().to_numpy()
+            order = np.argsort(visited, kind="stable")
+            visitor, visited = visitor[order], visited[order]
+            for one in np.unique(visited):
+                rows = visitor[slice(*np.searchsorted(visited, [one, one + 1]))]
+                begin, end = np.searchsorted(self.leaf, [one, one + 1])
+                rough[rows, begin:end] = units[rows] @ self.units[begin:end].T
+            least = np.partition(rough, -keep, axis=1)[:, -keep] if len(self.leaf) > keep else np.full(len(questions), -np.inf)
+            found = []
+            for i, question in enumerate(questions):
+                near = np.flatnonzero((rough[i] >= least[i] - slack) & (rough[i] > -np.inf))
+                vectors = self.vectors[near].astype(np.float64)
+                norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+                score = np.einsum("ij,ij->i", vectors, np.broadcast_to(question, vectors.shape)) / (norms * np.sqrt(question @ question))
+                names = self.ids[_ranges(first_id[near], self.copies[near])]
+                score, home = np.repeat(score, self.copies[near]), np.repeat(self.leaf[near], self.copies[near])
+                best = np.lexsort((names, -score))[:keep]
+                found.append((np.full(len(best), some["probe"][i].as_py()), home[best], names[best], score[best]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["probe", "leaf", "vec_id", "score"])
 
 
 def best(found: DataFrame, key: str, keep: int) -> DataFrame:
