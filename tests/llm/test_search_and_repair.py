@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,22 @@ def test_trie_counts_overlapping_phrases():
     words = np.array([1, 2, 1, 2, 1, 0, 2, 1], np.uint64)
     phrases = [np.array([[1, 2], [2, 1]], np.uint64), np.array([[1, 2, 1], [2, 1, 0]], np.uint64)[:1]]
     assert collocations.build_trie(phrases).count(words).tolist() == [2, 3, 2]
+
+
+def test_tasks_get_few_runs_of_text_at_once(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "RUN_BYTES", 200)
+    monkeypatch.setattr(collocations, "BATCH_BYTES", 1000)
+    setting = collocations.BATCH_CONF
+    before = spark.conf.get(setting)
+    coded = collocations.coded_words(spark.createDataFrame([("en", "one two three four " * 5)] * 40, "lang string, text string").coalesce(1))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    with collocations.few_runs_at_once(spark):
+        rows = [r["rows"] for r in coded.coalesce(1).mapInArrow(sizes, "rows long").collect()]
+    assert sum(rows) == coded.count() > 10 and max(rows) <= 5
+    in_file = coded.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in in_file) == collocations.RUNS_PER_FILE
+    assert spark.conf.get(setting) == before
