@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from workpulse.operators.cleaning import clean_tasks, column_medians, drop_duplicate_rows
 from workpulse.operators.features import derive_task_features
+from workpulse.schema import TASK_COLUMNS
 from workpulse.sources.tasks import load_tasks, read_table, validate_columns, standardize_columns
 
 # A made-up export: odd headers, an exact repeat, junk numbers, a missing id,
@@ -67,3 +69,11 @@ def test_clean_and_features(dirty):
     unknown = rows[("Unknown", 0.0)]
     assert unknown["Actual_Time_Minutes"] == 50.0 and unknown["Task_Duration_From_Timestamps"] == 45.5
     assert rows[("T6", 1.0)]["Task_Efficiency"] == pytest.approx(1.6)
+
+
+def test_only_possible_repeats_leave_their_place(spark):
+    ids = spark.range(0, 400, 1, 4)
+    rows = ids.select(*(F.format_string(f"{c} %d", "id").alias(c) for c in TASK_COLUMNS))
+    kept = drop_duplicate_rows(rows).groupBy(F.spark_partition_id()).agg(F.array_sort(F.collect_list(F.regexp_extract("Task_ID", "[0-9]+", 0).cast("int"))).alias("ids"))
+    assert sorted(r["ids"] for r in kept.collect()) == [list(range(n, n + 100)) for n in range(0, 400, 100)]
+    assert drop_duplicate_rows(rows.unionByName(rows.where("Task_ID like '%7'"))).count() == 400
