@@ -6,13 +6,16 @@ from datetime import datetime, timedelta
 from statistics import median
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from workpulse.functions.stats import exact_medians
 from workpulse.operators import metrics, models
 from workpulse.operators.boosting import SubsampledBoosting
+from workpulse.operators.forest import GroupedForest
 from workpulse.plans import model_jobs
 from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES
 
@@ -150,3 +153,32 @@ def test_each_boosted_tree_keeps_to_its_features(spark, workdir):
     assert score(model).where((F.col("p") >= 0.5) == (F.col("late") == 1)).count() > 0.93 * 600
     model.save(f"{workdir}/boosted")
     assert score(GBTClassificationModel.load(f"{workdir}/boosted")).collect() == score(model).collect()
+
+
+def test_forest_grown_in_groups_has_every_tree_once(spark, workdir):
+    rng = random.Random(4)
+    points = [[rng.random() for _ in range(4)] for _ in range(600)]
+    rows = spark.createDataFrame([(p, int(p[1] + p[2] > 1), 1.0) for p in points], "point array<double>, late int, weight double")
+    rows = rows.select(array_to_vector("point").alias("features"), "late", "weight")
+    model = GroupedForest("late", "weight", trees=7, depth=4, leaf_rows=2, seed=1, group=3).fit(rows)
+    assert model.getNumTrees == 7 and len({tree.toDebugString.split("\n", 1)[1] for tree in model.trees}) == 7
+    assert sum(model.featureImportances) == pytest.approx(1)
+    score = lambda m: m.transform(rows).select("late", vector_to_array("probability")[1].alias("p"))
+    assert score(model).where((F.col("p") >= 0.5) == (F.col("late") == 1)).count() > 0.9 * 600
+    model.save(f"{workdir}/forest")
+    assert score(RandomForestClassificationModel.load(f"{workdir}/forest")).collect() == score(model).collect()
+
+
+def test_trees_treat_every_encoded_feature_as_a_number(spark):
+    class Recorder(Estimator):
+        def _fit(self, dataset):
+            self.notes = dataset.schema["features"].metadata
+            return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+    # Made-up tasks.
+    rows = [(i % 2, *("xy"[i % 2] if f in MODEL_CATEGORICAL_FEATURES else float(i) for f in MODEL_FEATURES)) for i in range(20)]
+    kinds = ", ".join(f"{f} {'string' if f in MODEL_CATEGORICAL_FEATURES else 'double'}" for f in MODEL_FEATURES)
+    train = spark.createDataFrame(rows, f"{LABEL_COLUMN} int, {kinds}")
+    recorder = Recorder()
+    models.fit_candidate("gradient_boosting", recorder, models.feature_statistics(train).collect(), train)
+    assert recorder.notes == {}
