@@ -7,14 +7,14 @@ from statistics import median
 
 import pytest
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from workpulse.functions.stats import exact_medians
 from workpulse.operators import metrics, models
-from workpulse.operators.boosting import SubsampledBoosting
+from workpulse.operators.boosting import GradientBoosting, SubsampledBoosting
 from workpulse.operators.forest import GroupedForest
 from workpulse.plans import model_jobs
 from workpulse.schema import LABEL_COLUMN, MODEL_CATEGORICAL_FEATURES, MODEL_FEATURES
@@ -155,6 +155,23 @@ def test_each_boosted_tree_keeps_to_its_features(spark, workdir):
     assert score(GBTClassificationModel.load(f"{workdir}/boosted")).collect() == score(model).collect()
 
 
+def test_a_boosted_tree_costs_one_job_per_level(spark):
+    rng = random.Random(5)
+    points = [[rng.random(), rng.random(), float(i % 3 == 0), float(i % 3 == 1)] for i in range(900)]
+    rows = spark.createDataFrame([(p, int(p[0] + p[1] + p[2] > 1.2)) for p in points], "point array<double>, late int")
+    rows = rows.select(array_to_vector("point").alias("features"), "late")
+    jobs = {}
+    for rounds in (2, 8):
+        spark.sparkContext.setJobGroup(f"boosting-{rounds}", "")
+        model = GradientBoosting("late", rounds=rounds, depth=2, step=0.1, seed=1).fit(rows)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[8] - jobs[2] == 6 * 2
+    known = GBTClassifier(labelCol="late", maxIter=8, maxDepth=2, stepSize=0.1, maxBins=32, seed=1).fit(rows)
+    right = lambda m: m.transform(rows).where(F.col("prediction") == F.col("late")).count()
+    assert model.treeWeights[0] == 1 and right(model) >= right(known) - 20
+
+
 def test_forest_grown_in_groups_has_every_tree_once(spark, workdir):
     rng = random.Random(4)
     points = [[rng.random() for _ in range(4)] for _ in range(600)]
